@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, bound: DataFrame | None = None,
+                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 
-    The check runs a ``limit(max_rows + 1)`` count, which stops early on large
-    inputs. Beyond the bound the frame is returned as is and Catalyst/AQE plan a
-    shuffle join instead, so a catalog that grows never blows up executor memory.
+    ``bound`` is a source table with at least as many rows as ``df`` (``df`` is
+    derived from it by filters, projections and many-to-one joins); counting that
+    plain scan is cheaper than running ``df``'s plan twice. The count is a
+    ``limit(max_rows + 1)`` count, which stops early on large inputs. Beyond the
+    bound the frame is returned as is and Catalyst/AQE plan a shuffle join, so a
+    catalog that grows never exhausts executor memory.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

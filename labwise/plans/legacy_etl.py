@@ -160,7 +160,8 @@ def detect_panels(results: DataFrame) -> DataFrame:
     ).filter(F.col("member_count") > 0)
 
 
-def classify(results: DataFrame, visits: DataFrame, test_ids: DataFrame, panels: DataFrame) -> DataFrame:
+def classify(results: DataFrame, visits: DataFrame, test_ids: DataFrame, panels: DataFrame,
+             tests_bound: DataFrame | None = None) -> DataFrame:
     """Give every distinct result row one outcome by the first matching rule.
 
     ``visits`` is a :func:`visit_frame`; ``test_ids`` has ``az_id`` of known tests;
@@ -168,8 +169,10 @@ def classify(results: DataFrame, visits: DataFrame, test_ids: DataFrame, panels:
     columns so the fact build needs no second join.
     """
     known = bounded_broadcast(test_ids.select(F.col("az_id").alias("child_az_id")).distinct()
-                              .withColumn("_test_known", F.lit(True)))
-    panel_ids = bounded_broadcast(panels.select("az_id").distinct().withColumn("_is_panel_az", F.lit(True)))
+                              .withColumn("_test_known", F.lit(True)), tests_bound)
+    # Panels come from the results themselves; AQE broadcasts them at run time
+    # once their (small) size is known, else keeps the shuffle join.
+    panel_ids = panels.select("az_id").withColumn("_is_panel_az", F.lit(True))
     v = visits.withColumn("_visit_found", F.lit(True))
     joined = (
         cleaned_results(results)
@@ -233,10 +236,11 @@ def visit_warnings(visits: DataFrame, run_id: int) -> DataFrame:
     )
 
 
-def non_numeric_warnings(classified: DataFrame, dim_test: DataFrame, run_id: int) -> DataFrame:
+def non_numeric_warnings(classified: DataFrame, dim_test: DataFrame, run_id: int,
+                         tests_bound: DataFrame | None = None) -> DataFrame:
     """Loaded rows of tests with a conversion factor whose answer is not a plain number."""
     factored = bounded_broadcast(
-        dim_test.filter(F.col("factor").isNotNull()).select(F.col("legacy_az_id").alias("test_az_id"))
+        dim_test.filter(F.col("factor").isNotNull()).select(F.col("legacy_az_id").alias("test_az_id")), tests_bound
     )
     return (
         classified.filter(
@@ -278,14 +282,17 @@ def complete_map(tests: DataFrame, test_map: DataFrame) -> DataFrame:
 
 
 def dim_test_rows(tests: DataFrame, full_map: DataFrame, lab_tests: DataFrame, panels: DataFrame) -> DataFrame:
-    """Test dimension attributes: catalog codes and names, SI unit and factor when mapped, panel flag."""
+    """Test dimension attributes: catalog codes and names, SI unit and factor when mapped, panel flag.
+
+    One row per legacy test: the mapping has one row per test and the catalog
+    and panel joins are many-to-one, so the result is bounded by the test table.
+    """
     catalog = bounded_broadcast(lab_tests.select(
         "test_id", "loinc_code", F.col("code").alias("local_code"), "name_en", "unit_code",
         (F.col("result_type") == "Panel").alias("_catalog_panel"),
     ))
-    panel_ids = bounded_broadcast(panels.select(F.col("az_id").alias("legacy_az_id")).distinct()
-                                  .withColumn("_extract_panel", F.lit(True)))
-    m = bounded_broadcast(full_map.select("legacy_az_id", "test_id", "factor", "map_status"))
+    panel_ids = panels.select(F.col("az_id").alias("legacy_az_id")).withColumn("_extract_panel", F.lit(True))
+    m = full_map.select("legacy_az_id", "test_id", "factor", "map_status")
     mapped = F.col("map_status").isin(MAPPED_STATUSES)
     return (
         tests.withColumnRenamed("az_id", "legacy_az_id")
@@ -370,9 +377,10 @@ def dim_date_rows(visits: DataFrame) -> DataFrame:
 # Facts
 # --------------------------------------------------------------------------------------
 
-def fact_rows(classified: DataFrame, dim_test: DataFrame, payers: DataFrame) -> DataFrame:
+def fact_rows(classified: DataFrame, dim_test: DataFrame, payers: DataFrame,
+              tests_bound: DataFrame | None = None) -> DataFrame:
     """One fact per loaded row, with natural ids (test az ids, patient hash, legacy payer id)."""
-    factors = bounded_broadcast(dim_test.select(F.col("legacy_az_id").alias("test_az_id"), "factor"))
+    factors = bounded_broadcast(dim_test.select(F.col("legacy_az_id").alias("test_az_id"), "factor"), tests_bound)
     known_payers = bounded_broadcast(payers.select(F.col("payer_id"), F.lit(True).alias("_payer_known")))
     loaded = classified.filter(F.col("outcome") == OUTCOME_LOAD)
     return (
@@ -429,8 +437,8 @@ def build_load(t: Tables, params: LoadParams, staging: Staging | None = None) ->
     panels = detect_panels(s.results)
     full_map = complete_map(s.tests, t.legacy_test_map)
     dim_test = dim_test_rows(s.tests, full_map, t.lab_tests, panels)
-    classified = classify(s.results, visits, s.tests.select("az_id"), panels)
-    facts = fact_rows(classified, dim_test, s.payers)
+    classified = classify(s.results, visits, s.tests.select("az_id"), panels, t.legacy_tests)
+    facts = fact_rows(classified, dim_test, s.payers, t.legacy_tests)
     return LoadFrames(
         staging=s,
         visits=visits,

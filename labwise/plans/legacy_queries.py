@@ -67,7 +67,7 @@ def visit_warnings(spark: SparkSession, base_dir: str, run_id: int = 1, from_vis
 
 def non_numeric_warnings(spark: SparkSession, base_dir: str, run_id: int = 1, from_visit_no: int = 0) -> DataFrame:
     lf = _load(spark, base_dir, from_visit_no=from_visit_no)
-    return etl.non_numeric_warnings(lf.classified, lf.dim_test, run_id)
+    return etl.non_numeric_warnings(lf.classified, lf.dim_test, run_id, Tables(spark, base_dir).legacy_tests)
 
 
 def decode_legacy_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
