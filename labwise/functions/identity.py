@@ -28,7 +28,7 @@ def hcn_normalize(number: Column | str) -> Column:
 def hcn_valid(normalized: Column | str) -> Column:
     """Exactly 10 ASCII digits with a valid Luhn check digit."""
     n = _c(normalized)
-    return F.coalesce(n.rlike("^[0-9]{10}$") & F.luhn_check(n), F.lit(False))
+    return F.coalesce(n.rlike("^[0-9]{10}$") & F.call_function("luhn_check", n), F.lit(False))
 
 
 def hcn_version_valid(version: Column | str) -> Column:
