@@ -72,6 +72,7 @@ SCHEMAS = {
     "copy_run": _st(("copy_id", _I), ("from_run", _I), ("to_run", _I), ("facts_staged", _L), ("facts_inserted", _L),
                     ("facts_updated", _L), ("started_at", _TS)),
     "copy_watermark": _st(("name", _S), ("value", _I)),
+    "merge_actions": _st(("run_id", _I), ("source_key", _S), ("action", _S)),
 }
 FACT_KEY = etl.RESULT_KEY
 MANIFEST_SCHEMA = _st(("table", _S), ("part", _L), ("path", _S))
@@ -266,11 +267,11 @@ def _key_inserts(merged: DataFrame, max_key: DataFrame) -> DataFrame:
 
 def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt: str = "", shift_days: int = 0,
              lookback: int = 200, now: dt.datetime | None = None, fact_block: int = FACT_BLOCK,
-             source_override=None) -> LoadResult:
+             full_reload: bool = False) -> LoadResult:
     """Run one nightly load into the warehouse at ``wh_root``; returns the closed run's counters.
 
-    ``source_override`` (optional) maps the built load frames to replacement facts
-    before the merge; used to replay a changed extract.
+    The extract starts at the committed mark minus ``lookback`` (or at 0 with
+    ``full_reload``). Per-row merge actions of the run are kept in ``merge_actions``.
     """
     configure(spark)
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -279,7 +280,7 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
     runs = start_run(wh.read("load_run"), now)
     mark_row = wh.read("watermark").filter(F.col("name") == "MRJ.visit_no").select("value").first()
     old_mark = None if mark_row is None else mark_row[0]
-    from_visit_no = 0 if old_mark is None else max(0, int(old_mark) - int(lookback))
+    from_visit_no = 0 if old_mark is None or full_reload else max(0, int(old_mark) - int(lookback))
     folder = f"r{run_id}-{uuid.uuid4().hex[:8]}"
     entries = wh.entries()
     try:
@@ -337,8 +338,6 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         )
         reject_path = wh.write(rejects, folder, "reject_row")
         source = _fact_source(lf, dim_test, dim_patient, dim_payer, t.legacy_tests, t.legacy_payers)
-        if source_override is not None:
-            source = source_override(source)
         from_block = from_visit_no // fact_block
         old_tail = wh.read("fact_lab_result", min_part=from_block)
         max_key = wh.read("fact_lab_result").agg(F.coalesce(F.max("result_key"), F.lit(0)).alias("_kmax"))
@@ -355,6 +354,9 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
             folder, "fact_lab_result", "visit_block",
         )
         merge_counts = obs.get
+        written["merge_actions"] = wh.write(
+            merged.filter(F.col("action") != "KEEP").select(F.lit(run_id).alias("run_id"), "source_key", "action"),
+            folder, "merge_actions")
         merged.unpersist()
 
         counts = classified.agg(
