@@ -261,7 +261,7 @@ approx_turnaround_percentiles_report = _as_job(approx_turnaround_percentiles)
 filter_context_report = _as_job(filter_context_demo)
 
 
-def analytics_monthly_as_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def analytics_monthly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     star, _ = first_load_star(spark, base_dir)
     return analytics_monthly(star).select(
         "year", "month", "legacy_az_id", "test_name", "loinc_code", "payer_type", "results", "visits", "answered",
@@ -269,12 +269,12 @@ def analytics_monthly_as_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def results_by_result_date_as_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def results_by_result_date_report(spark: SparkSession, base_dir: str) -> DataFrame:
     star, _ = first_load_star(spark, base_dir, use_date="result")
     return results_by_result_date(star)
 
 
-def mapping_coverage_as_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def mapping_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     _, lf = first_load_star(spark, base_dir)
     return mapping_coverage(lf.dim_test, lf.facts)
 
