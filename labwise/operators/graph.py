@@ -1,8 +1,8 @@
 """Graph operators as iterated DataFrame joins: connected components and pointer chains.
 
-Both loop on the driver only over iteration counts; each iteration is a
-distributed join and aggregate, and the loop state is checkpointed to the
-shared checkpoint folder so lineage stays short and survives executor loss.
+The loops run on the driver over row counts only; each step is a distributed join
+or aggregate whose result is kept in the shared checkpoint folder, so
+lineage stays short and survives executor loss.
 """
 
 from __future__ import annotations
@@ -12,31 +12,59 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labwise.session import checkpoint_root
+from labwise.session import checkpoint_root, stored
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_iter: int = 100) -> DataFrame:
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Components of the undirected ``edges`` (``a``, ``b``): ``id`` and the smallest id in reach, ``component``.
+
+    Each id points at its smallest neighbour. Following the pointers, in doubling steps,
+    leads to a root; edges are then drawn between roots, and this repeats until none is
+    left. A chain of n ids therefore takes about log(n) joins, and no step looks at pairs
+    within a component. Ids without an edge to another id are left out.
+    """
+    edges = stored(edges.select("a", "b").filter("a <> b").distinct(), "edges")
+    labels = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("component", F.col("id"))
+    while not edges.isEmpty():
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        roots = _follow(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("to")).filter("to < id"))
+        labels = stored(_relabel(labels, roots, "component"), "labels")
+        edges = stored(_relabel(_relabel(edges, roots, "a"), roots, "b").filter("a <> b").distinct(), "edges")
+    return labels
+
+
+def _follow(pointers: DataFrame) -> DataFrame:
+    """Replace each pointer ``id -> to`` by the end of its chain; pointers lead to smaller ids, so chains end."""
+    pointers = stored(pointers, "roots")
+    while True:
+        onward = pointers.select(F.col("id").alias("to"), F.col("to").alias("_next"))
+        moved = stored(pointers.join(onward, "to", "left").select(
+            "id", F.coalesce("_next", "to").alias("to"), F.col("_next").isNotNull().alias("_moved")
+        ), "roots")
+        pointers = moved.drop("_moved")
+        if moved.filter("_moved").isEmpty():
+            return pointers
+
+
+def _relabel(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
+    found = rows.join(roots.select(F.col("id").alias(column), F.col("to").alias("_root")), column, "left")
+    return found.withColumn(column, F.coalesce("_root", column)).drop("_root").select(*rows.columns)
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Components of ids linked through shared keys.
 
     ``nodes`` has ``id``; ``links`` has ``id`` and ``k`` (an id may have many keys).
-    Ids sharing a key are connected; the component label is the smallest id. Each
-    key is reduced to its members' smallest label by an aggregate, so a key held
-    by millions of ids never produces pairs. Returns ``id``, ``component``.
+    Ids sharing a key are connected; the component label is the smallest id. Each id
+    is linked to the smallest id of its key only, so a key held by millions of ids
+    never produces pairs. Returns ``id``, ``component``.
     """
-    checkpoint_root(nodes.sparkSession)
     links = links.select("id", "k").filter(F.col("k").isNotNull()).distinct()
-    label = nodes.select("id").distinct().withColumn("component", F.col("id"))
-    for _ in range(max_iter):
-        key_label = links.join(label, "id").groupBy("k").agg(F.min("component").alias("kc"))
-        pulled = links.join(key_label, "k").groupBy("id").agg(F.min("kc").alias("kc"))
-        new_label = label.join(pulled, "id", "left").select(
-            "id", F.least("component", F.coalesce("kc", "component")).alias("component"),
-            (F.coalesce(F.col("kc"), F.col("component")) < F.col("component")).alias("_changed"),
-        ).checkpoint()
-        label = new_label.drop("_changed")
-        if new_label.filter("_changed").limit(1).count() == 0:
-            break
-    return label
+    first = links.groupBy("k").agg(F.min("id").alias("b"))
+    found = linked_components(links.join(first, "k").select(F.col("id").alias("a"), "b"))
+    return nodes.select("id").distinct().join(found, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
 
 
 def resolve_chains(edges: DataFrame, keys: list[str], src: str, dst: str) -> DataFrame:
