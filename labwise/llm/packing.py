@@ -195,7 +195,11 @@ def pack_documents(
     return dealt.groupBy("pack").applyInPandas(pack, f"{PIECES}, sequence_id long, offset long")
 
 
+def vocabulary_file() -> str:
+    """The word vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document packed with the word vocabulary of the folder that TOKENIZER_DIR names."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary)
+    """Every document packed into sequences."""
+    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), vocabulary_file())
