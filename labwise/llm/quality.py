@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Most documents, labelled and unlabelled, that the classifier is fitted on; all are scored.
-FIT_DOCS = 20_000
+FIT_DOCS = 10_000
 ROUNDS = 4
 #: Probability from which a view's own label is passed on.
 SURE = 0.98
@@ -30,7 +30,7 @@ KEPT_FROM = 0.5
 #: The columns that the two views look at.
 SEEN = ("text", "source", "lang", "n_chars")
 #: Buckets that the values of a metadata column fall into.
-BUCKETS = 64
+BUCKETS = 32
 
 _KIND = np.full(256, 7)  # 7: bytes beyond ASCII
 for _k, _chars in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r", b"\n", b".,;:?'\"()-")):
@@ -62,10 +62,13 @@ def page_features(source: str | None, lang: str | None, chars: float | None) ->
     return [*flags, np.log1p(max(0.0, float(chars))) if known else 0.0, float(not known)]
 
 
-def views(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    text = np.array([text_features(t) for t in batch["text"]], float).reshape(len(batch), -1)
-    page = np.array([page_features(*row) for row in zip(batch["source"], batch["lang"], batch["n_chars"])], float)
-    return text, page.reshape(len(batch), -1)
+def text_view(texts: pd.Series) -> np.ndarray:
+    return np.array([text_features(t) for t in texts], float).reshape(len(texts), -1)
+
+
+def page_view(batch: pd.DataFrame) -> np.ndarray:
+    rows = [page_features(*row) for row in zip(batch["source"], batch["lang"], batch["n_chars"])]
+    return np.array(rows, float).reshape(len(batch), -1)
 
 
 @dataclass
@@ -143,20 +146,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) ->
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            text, page = views(batch)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "text": list(text), "page": list(page)})
+            yield batch.drop(columns="text").assign(features=list(text_view(batch["text"])))
 
     unmarked = docs.select("doc_id").join(marked, "doc_id", "left_anti")
     known = docs.select("doc_id").join(marked, "doc_id")
     chosen = drawn(known).unionByName(drawn(unmarked.withColumn("quality", F.lit(None).cast("int"))))
     rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", *SEEN, F.col("quality").cast("double"))
-    fit = rows.mapInPandas(featured, "doc_id long, quality double, text array<double>, page array<double>").toPandas()
+    kept = "doc_id long, source string, lang string, n_chars double, quality double, features array<double>"
+    fit = rows.withColumn("n_chars", F.col("n_chars").cast("double")).mapInPandas(featured, kept).toPandas()
     fit = fit.sort_values("doc_id", ignore_index=True)
     labelled = fit["quality"].notna().to_numpy()
     y = fit["quality"][labelled].to_numpy()
     if len(np.unique(y)) < 2:
         return float(y[0]) if len(y) else 1.0
-    text, page = np.stack(fit["text"]), np.stack(fit["page"])
+    text, page = np.stack(fit["features"]), page_view(fit)
     return co_train((text[labelled], page[labelled]), y, (text[~labelled], page[~labelled]))
 
 
@@ -167,7 +170,8 @@ def quality_score(model: CoTrained | float) -> Column:
     def score(text: pd.Series, source: pd.Series, lang: pd.Series, n_chars: pd.Series) -> pd.Series:
         if isinstance(model, float) or not len(text):
             return pd.Series(np.full(len(text), model if len(text) else 0.0))
-        return pd.Series(model.probabilities(*views(pd.DataFrame({"text": text, "source": source, "lang": lang, "n_chars": n_chars}))))
+        page = page_view(pd.DataFrame({"source": source, "lang": lang, "n_chars": n_chars}))
+        return pd.Series(model.probabilities(text_view(text), page))
 
     return score(*SEEN)
 
