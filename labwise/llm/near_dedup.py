@@ -7,9 +7,9 @@ comparable (optimal densification). Bands of bins then deal documents into bucke
 
 Documents of a bucket are first compared with one of them only, a star, which joins a
 large group of copies at the cost of one comparison a document. Where a bucket still
-spans several groups, its remaining pairs across groups are estimated from the sketches
-inside the tasks, block by block, and those that come near the threshold are compared
-too. Every link is confirmed on the full shingle sets.
+spans several groups, its remaining pairs across groups are judged inside the tasks,
+block by block: first by their sketches and sizes, then, near the threshold, by their
+shingles. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -33,15 +33,15 @@ BAND_BINS = 4
 #: How far below the threshold an estimate still counts: four standard deviations of 128 bins.
 SLACK = 0.14
 #: Members of a bucket that are compared with each other by one task.
-BLOCK = 1024
+BLOCK = 512
 #: Parts that the comparisons with one document are dealt over.
 SPREAD = 64
 
 SKETCH = "doc_id long, n_shingles long, set_key binary, buckets array<long>, bins binary"
 
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
-#: For each bin, the order in which it looks for a filled one.
-_LENDERS = np.argsort(np.random.default_rng(1).random((BINS, BINS)), axis=1)
+#: For each bin, the order in which it looks for a filled one: itself, then the others at random.
+_LENDERS = np.argsort(np.random.default_rng(1).random((BINS, BINS)) - 2 * np.eye(BINS), axis=1)
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -81,6 +81,12 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, SKETCH)
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share at least ``percent`` of their union."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full shingle sets are at least ``percent`` similar.
 
@@ -103,8 +109,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                     current, first = a, shingles
                     continue
                 assert current == a, "a document's own text comes before those compared with it"
-                common = len(np.intersect1d(first, shingles, assume_unique=True))
-                if 100 * common >= percent * (len(first) + len(shingles) - common):
+                if similar(first, shingles, percent):
                     links.append((a, b))
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
@@ -118,10 +123,13 @@ def star_pairs(members: DataFrame) -> DataFrame:
     return found.filter("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
 
 
-def remaining_pairs(members: DataFrame, groups: DataFrame, bins: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket that lie in different ``groups`` and look similar by their ``bins``.
+def remaining_links(
+    members: DataFrame, groups: DataFrame, sketches: DataFrame, docs: DataFrame, words: int, percent: int
+) -> DataFrame:
+    """Links within a bucket between documents of different ``groups``.
 
-    A large bucket is cut into blocks; each pair of blocks is a group of its own.
+    Each member comes with its full shingle set, so that only links leave the task. A
+    large bucket is cut into blocks; each pair of blocks is a group of its own.
     """
     placed = members.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
@@ -129,33 +137,45 @@ def remaining_pairs(members: DataFrame, groups: DataFrame, bins: DataFrame, perc
         F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("star"),
         F.count("*").alias("n"),
     ).filter("low < high and n > 2").select("bucket", "star", "n")
+    open_members = stored(attach_groups(placed, spanned, ["bucket"], "n").filter("n is not null"), "open-buckets")
+    wanted = docs.select("doc_id", "text").join(open_members.select("doc_id").distinct(), "doc_id")
+
+    def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(t, words).tobytes() for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
+
+    sets = wanted.mapInPandas(full, "doc_id long, shingles binary").join(sketches, "doc_id")
     blocks = F.ceil(F.col("n") / BLOCK)
-    open_members = attach_groups(placed, spanned, ["bucket"], "n").filter("n is not null")
-    own = F.pmod(F.xxhash64("doc_id"), blocks)
-    dealt = open_members.join(bins, "doc_id").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
-    dealt = dealt.select(
+    dealt = open_members.join(sets, "doc_id").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "bucket", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own",
-        "doc_id", "component", "star", "bins",
+        "doc_id", "component", "star", "buckets", "bins", "shingles",
     )
     least = percent / 100 - SLACK
 
-    def estimate(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, component, own = (rows[c].to_numpy() for c in ("doc_id", "component", "own"))
-        seen = np.frombuffer(b"".join(rows["bins"]), np.uint8).reshape(-1, BINS)
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, group, own = (rows[c].to_numpy().copy() for c in ("doc_id", "component", "own"))
+        bucket, star = rows["bucket"].iloc[0], rows["star"].iloc[0]
+        bins = np.frombuffer(b"".join(rows["bins"]), np.uint8).reshape(-1, BINS)
+        buckets = np.stack(rows["buckets"].to_numpy())
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+        size = np.array([len(x) for x in sets])
         low, high = own == rows["left"].iloc[0], own == rows["right"].iloc[0]
-        found = []
-        for i in np.flatnonzero(low):
-            later = high & (component != component[i]) & ((ids > ids[i]) | (low != high))
-            near = np.flatnonzero(later)
-            near = near[(seen[near] == seen[i]).mean(axis=1) >= least]
-            found += [(ids[i], ids[k]) for k in near]
-        pairs = pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-        return pairs[(pairs["a"] != rows["star"].iloc[0]) & (pairs["b"] != rows["star"].iloc[0])]
-
-    pairs = dealt.groupBy("bucket", "left", "right").applyInPandas(estimate, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        links = []
+        for i in np.flatnonzero(low & (ids != star)):
+            near = np.flatnonzero(high & (group != group[i]) & ((ids > ids[i]) | (low != high)) & (ids != star))
+            near = near[(bins[near] == bins[i]).mean(axis=1) >= least]
+            near = near[100 * np.minimum(size[near], size[i]) >= percent * np.maximum(size[near], size[i])]
+            # A pair that shares several buckets is compared in the first of them.
+            near = near[buckets[i][(buckets[near] == buckets[i]).argmax(axis=1)] == bucket]
+            for k in near:
+                if group[k] != group[i] and similar(sets[i], sets[k], percent):
+                    links.append((ids[i], ids[k]))
+                    group[group == group[k]] = group[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return dealt.groupBy("bucket", "left", "right").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -181,8 +201,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     links = stored(confirmed(star_pairs(members), docs, words, percent), "links")
     groups = linked_components(links)
-    rest = remaining_pairs(members, groups, firsts.select("doc_id", "bins"), percent)
-    more = stored(confirmed(rest, docs, words, percent), "links")
+    sketched = firsts.select("doc_id", "buckets", "bins")
+    more = stored(remaining_links(members, groups, sketched, docs, words, percent), "links")
     if not more.isEmpty():
         groups = linked_components(links.unionByName(more))
 
