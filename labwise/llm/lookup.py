@@ -1,7 +1,8 @@
-"""Attaching group attributes to rows when a few groups hold most of the rows."""
+"""Finding the rows of groups: where few groups hold most rows, and where few rows are wanted."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,27 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
     found = rows.join(F.broadcast(top), keys, "left").withColumn("_slot", spread).join(rest, [*keys, "_slot"], "left")
     group = F.coalesce("_top", "_rest")
     return found.select(*[F.col(c) for c in rows.columns], *[group[c].alias(c) for c in values])
+
+
+#: A sieve has so many bits, 16 MB, whatever the number of keys.
+SIEVE_BITS = 27
+
+
+def sieve(keys: DataFrame, column: str) -> np.ndarray:
+    """A bit table of the keys in ``column`` (longs), small enough to send to every task.
+
+    It only spares work: the more keys there are, the more others it lets through, so what
+    passes still has to be joined.
+    """
+    slot = F.col(column).bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
+    words = keys.select(F.shiftright(slot, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int")).alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    table = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
+    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return table.view(np.uint64)
+
+
+def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which ``keys`` may be in the sieve ``table``; those that are in it always pass."""
+    slot = keys.astype(np.int64, copy=False).view(np.uint64) & np.uint64((1 << SIEVE_BITS) - 1)
+    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)

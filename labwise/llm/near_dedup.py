@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labwise.llm.lookup import attach_groups
+from labwise.llm.lookup import attach_groups, passes, sieve
 from labwise.llm.shingles import mix, shingle_set
 from labwise.operators.graph import linked_components
 from labwise.session import stored
@@ -87,16 +87,27 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
+def candidates(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the documents in ``wanted`` and, at worst, of others, without a shuffle."""
+    table = docs.sparkSession.sparkContext.broadcast(sieve(wanted, "doc_id"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[passes(table.value, batch["doc_id"].to_numpy())]
+
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, text string")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full shingle sets are at least ``percent`` similar.
 
     Each part of the comparisons with ``a`` gets its text once and then streams the others.
     """
-    pairs = pairs.withColumn("part", F.expr(f"pmod(xxhash64(b), {SPREAD})"))
+    pairs = stored(pairs, "pairs").withColumn("part", F.expr(f"pmod(xxhash64(b), {SPREAD})"))
     wanted = pairs.select("a", "part", F.col("b").alias("doc_id")).unionByName(
         pairs.select("a", "part", F.col("a").alias("doc_id")).distinct()
     )
-    texts = wanted.join(docs.select("doc_id", "text"), "doc_id")
+    texts = wanted.join(candidates(docs, wanted), "doc_id")
     dealt = texts.repartition("a", "part").sortWithinPartitions("a", "part", F.col("doc_id") != F.col("a"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,7 +149,7 @@ def remaining_links(
         F.count("*").alias("n"),
     ).filter("low < high and n > 2").select("bucket", "star", "n")
     open_members = stored(attach_groups(placed, spanned, ["bucket"], "n").filter("n is not null"), "open-buckets")
-    wanted = docs.select("doc_id", "text").join(open_members.select("doc_id").distinct(), "doc_id")
+    wanted = candidates(docs, open_members).join(open_members.select("doc_id").distinct(), "doc_id")
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

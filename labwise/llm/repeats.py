@@ -21,13 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labwise.llm.lookup import passes, sieve
 from labwise.llm.shingles import mix
 
 WINDOW = 100
 #: Length of the short strings; each window has 77 of them.
 SEED = 24
-#: The table of repeated entries: 16 MB, whatever the size of the corpus.
-TABLE_BITS = 27
 #: Bytes of text whose windows a task compares at a time, and the longest stretch hashed at once.
 BLOCK = 1 << 22
 STRETCH = 1 << 20
@@ -106,21 +105,6 @@ def entry_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(run, "entry long, n long").groupBy("entry").agg(F.sum("n").alias("n"))
 
 
-def repeated_table(counts: DataFrame) -> np.ndarray:
-    """A table with the bit of each entry that occurs more than once."""
-    slot = F.shiftrightunsigned("entry", 64 - TABLE_BITS)
-    words = counts.filter("n > 1").select(F.shiftright(slot, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(entry, {64 - TABLE_BITS}) & 63 as int))").alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
-
-
-def _listed(table: np.ndarray, entry: np.ndarray) -> np.ndarray:
-    slot = entry >> np.uint64(64 - TABLE_BITS)
-    return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _later(window: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Whether the same window stands earlier: in a smaller document, or before it in the same."""
     order = np.lexsort((start, doc, window))
@@ -145,7 +129,7 @@ def _compare_block(texts: list[tuple[int, bytes]], table: np.ndarray) -> pd.Data
         for at, part in stretches(data):
             sums = _hashes(part)
             entry = entries(sums)[0]
-            place = np.flatnonzero(_listed(table, entry))
+            place = np.flatnonzero(passes(table, entry.view(np.int64)))
             if len(place):
                 found.append((entry[place], _strings(sums, WINDOW, place), np.full(len(place), k), place + at))
     if not found:
@@ -180,7 +164,7 @@ def _compare_entries(rows: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Runs of windows that also start earlier: ``doc_id``, ``start`` and the number of ``windows``."""
-    table = docs.sparkSession.sparkContext.broadcast(repeated_table(entry_counts(docs)))
+    table = docs.sparkSession.sparkContext.broadcast(sieve(entry_counts(docs).filter("n > 1"), "entry"))
 
     def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, size = [], 0
