@@ -127,7 +127,9 @@ def local_search(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
         if (capacity - fill[fill > 0]).sum() - (capacity - fill[source]) < fill[source]:
             break  # the others have no room for what it holds; fuller bins need even more
         own = np.flatnonzero(bins == source)
-        if not _give(sizes, bins, fill, capacity, source, own):
+        if _give(sizes, bins, fill, capacity, source, own):
+            stuck[:] = False  # the others changed, so what was stuck may go on
+        else:
             stuck[source] = True
     return bins
 
