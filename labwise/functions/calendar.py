@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Day number of 1970-01-01 in the day count used by the 33-year arithmetic below.
-_EPOCH_DAY = 719528
+# Years of the 33-year cycle (year modulo 33) that have a 366th day.
+_LEAP_YEARS = (1, 5, 9, 13, 17, 22, 26, 30)
+# Months 1-6 have 31 days, 7-11 have 30; the last one takes the rest of the year.
+_MONTH_DAYS = (31,) * 6 + (30,) * 5
+# The day from which dates are counted: 1403/01/01 was 20 March 2024.
+_START_YEAR, _START_DATE = 1403, "2024-03-20"
+
+
+def _leap_days_before(year: Column) -> Column:
+    """Leap days of all years before ``year``, up to a constant."""
+    in_cycle = F.pmod(year, F.lit(33))
+    passed = sum((F.when(in_cycle > leap, 1).otherwise(0) for leap in _LEAP_YEARS), F.lit(0))
+    return F.floor(year / 33).cast("int") * len(_LEAP_YEARS) + passed
 
 
 def jalali_to_date(text: Column | str) -> Column:
@@ -29,16 +42,10 @@ def jalali_to_date(text: Column | str) -> Column:
         & d.between(1, 31)
         & ((m <= 6) | (d <= 30))
     )
-    jy = y + F.lit(1595)
-    days = (
-        F.lit(-355668)
-        + F.lit(365) * jy
-        + F.floor(jy / 33).cast("int") * 8
-        + F.floor((F.pmod(jy, F.lit(33)) + 3) / 4).cast("int")
-        + d
-        + F.when(m < 7, (m - 1) * 31).otherwise((m - 7) * 30 + 186)
-    )
-    converted = F.date_add(F.lit("1970-01-01").cast("date"), (days - _EPOCH_DAY).cast("int"))
+    start = F.lit(_START_YEAR)
+    new_year = (y - start) * 365 + _leap_days_before(y) - _leap_days_before(start)
+    months = F.array(*[F.lit(sum(_MONTH_DAYS[:k])) for k in range(12)])
+    converted = F.date_add(F.lit(_START_DATE).cast("date"), (new_year + F.get(months, m - 1) + d - 1).cast("int"))
     return F.when(valid, converted)
 
 
@@ -62,6 +69,11 @@ def local_date(ts: Column, tz: str = "America/Toronto") -> Column:
     return F.to_date(F.from_utc_timestamp(ts, tz))
 
 
+def utc_instant(at: dt.datetime) -> Column:
+    """A fixed instant; a time without a zone is in UTC, whatever the zone of this machine."""
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, independent of the session time zone."""
     return F.to_date(F.from_utc_timestamp(ts, "UTC"))

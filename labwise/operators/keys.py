@@ -13,19 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Fixed, so that keys don't depend on a session's settings.
+KEY_BUCKETS = 1024
+
+
 def _bucket(cols: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
 def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str, start: int = 0,
-                      buckets: int | None = None) -> DataFrame:
+                      buckets: int = KEY_BUCKETS) -> DataFrame:
     """Add ``key_col`` = start + 1 .. start + n, one per row, with no gaps or repeats.
 
     ``order_cols`` must identify a row.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     with_bucket = df.withColumn("_kb", _bucket(order_cols, buckets))
     w = Window.partitionBy("_kb").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     local = with_bucket.withColumn("_kr", F.row_number().over(w))

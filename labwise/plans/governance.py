@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labwise.functions.calendar import utc_instant
 from labwise.functions.identity import email_ok, hcn_normalize, hcn_valid, hcn_version_valid, mask_email
 from labwise.operators.intervals import interval_join_latest
 from labwise.session import configure
+from labwise.sources.bundles import json_value_ok
 from labwise.sources.tables import Tables
 
 
@@ -205,7 +207,7 @@ def patient_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
 def as_of(versions: DataFrame, key: str, ts: str, at: dt.datetime) -> DataFrame:
     """The version of each key valid at ``at``: the latest one not after it (an aggregate, not a window)."""
     cols = [c for c in versions.columns if c != key]
-    before = versions.filter(F.col(ts) <= F.lit(at).cast("timestamp"))
+    before = versions.filter(F.col(ts) <= utc_instant(at))
     return before.groupBy(key).agg(F.max_by(F.struct(*cols), ts).alias("v")).select(key, "v.*")
 
 
@@ -271,12 +273,8 @@ def override_window(spark: SparkSession, base_dir: str, hours: int = 1) -> DataF
 
 def details_kind(details: Column) -> Column:
     """NULL when the text is one JSON object or array; 'scalar' for a bare JSON value; else 'malformed'."""
-    text = F.trim(details)
-    parsed = F.try_parse_json(text)
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    container = ((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-    return F.when(parsed.isNotNull() & container, F.lit(None).cast("string")).when(
-        parsed.isNotNull() & ~first.isin("{", "["), "scalar").otherwise("malformed")
+    container = F.substring(F.btrim(details, F.lit(" \t\r\n")), 1, 1).isin("{", "[")
+    return F.when(~json_value_ok(details), "malformed").when(~container, "scalar")
 
 
 def details_json_check(spark: SparkSession, base_dir: str) -> DataFrame:

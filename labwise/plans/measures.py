@@ -9,6 +9,7 @@ slicer filter on that same column.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,10 +115,19 @@ def measure_eval(star: DataFrame, measures: list[str | MeasureSpec], by: list[st
     result = parts[0]
     for p in parts[1:]:
         # Groups present under one context and not another still appear (NULL measure).
-        result = result.join(p, by, "full_outer") if by else _one_row_join(result, p)
+        result = _join_groups(result, p, by) if by else _one_row_join(result, p)
     return result
 
 
+def _join_groups(a: DataFrame, b: DataFrame, by: list[str]) -> DataFrame:
+    """Full outer join on the groups, in which NULL is a group like any other."""
+    b = b.withColumnsRenamed({c: f"_{c}" for c in by})
+    same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
+    joined = a.join(b, same, "full_outer")
+    rest = [c for c in (*a.columns, *b.columns) if c not in by and c not in {f"_{g}" for g in by}]
+    return joined.select(*[F.coalesce(c, f"_{c}").alias(c) for c in by], *rest)
+
+
 def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
     a1 = a.withColumn("_one", F.lit(1))
     b1 = b.withColumn("_one", F.lit(1))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labwise.functions.identity import hcn_normalize
+from labwise.functions.calendar import utc_instant
 from labwise.operators.graph import connected_components, resolve_chains
 from labwise.operators.joins import bounded_broadcast
 from labwise.plans.governance import latest_versions
@@ -480,7 +481,7 @@ def mask_restricted_of(waiting: DataFrame, orders: DataFrame, log: DataFrame, us
                        min_reason: int = 10) -> DataFrame:
     from labwise.plans.governance import override_reason
 
-    at_ts = F.lit(at).cast("timestamp")
+    at_ts = utc_instant(at)
     opened = log.filter(
         (F.col("action") == "RestrictedOverride") & (F.col("user_id") == user_id)
         & F.coalesce(F.length(override_reason(F.col("details"))) >= min_reason, F.lit(False))

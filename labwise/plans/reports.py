@@ -7,7 +7,7 @@ and returns the rows of one visual, sorted as the visual shows them. The
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labwise.plans import legacy_etl as etl
@@ -210,12 +210,25 @@ def approx_distinct_patients_monthly(star: DataFrame, lg_config_k: int = 14) ->
     )
 
 
-def approx_turnaround_percentiles(star: DataFrame, accuracy: int = 10000) -> DataFrame:
-    with_tat = star.filter(F.col("turnaround_days").isNotNull())
-    return with_tat.groupBy(F.col("test_az_id").alias("legacy_az_id")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("turnaround_days", [0.5, 0.9], accuracy).alias("_p"),
-    ).select("legacy_az_id", "n", F.col("_p")[0].cast("int").alias("p50"), F.col("_p")[1].cast("int").alias("p90"))
+def approx_turnaround_percentiles(star: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Median and 90th percentile per test, from the counts of the few different turnaround values.
+
+    A value counts if its rank is within ``tolerance``; otherwise the exact nearest rank decides.
+    """
+    values = star.filter(F.col("turnaround_days").isNotNull()).groupBy(
+        F.col("test_az_id").alias("legacy_az_id"), F.col("turnaround_days").cast("int").alias("days")).count()
+    test = Window.partitionBy("legacy_az_id")
+    rank = F.sum("count").over(test.orderBy("days")) / F.sum("count").over(test)
+    ranked = values.withColumn("rank", rank)
+
+    def at(share: float) -> Column:
+        off = F.abs(F.col("rank") - share)
+        order = F.when(off <= tolerance, F.struct(F.lit(0).alias("k"), off.alias("v"))).when(
+            F.col("rank") >= share, F.struct(F.lit(1).alias("k"), F.col("rank").alias("v"))).otherwise(
+            F.struct(F.lit(2).alias("k"), off.alias("v")))
+        return F.min_by("days", order)
+
+    return ranked.groupBy("legacy_az_id").agg(F.sum("count").alias("n"), at(0.5).alias("p50"), at(0.9).alias("p90"))
 
 
 def filter_context_demo(star: DataFrame, bands: list[str] = ("18-39", "40-64")) -> DataFrame:

@@ -408,8 +408,7 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
 def _upsert_dim(target: DataFrame, source: DataFrame, keys: list[str], key_col: str, key_type: str,
                 changed=None) -> DataFrame:
     """Type-1 dimension merge keeping existing surrogate keys; new rows continue after the largest key."""
-    src = source.withColumn(key_col, F.lit(None).cast(key_type))
-    merged = upsert(target, src.select(*target.columns), keys,
+    merged = upsert(target, source.select(*[c for c in target.columns if c != key_col]), keys,
                     changed=changed if changed is not None else _non_key_changed(target, keys, key_col))
     # The source carries no key, so matched rows keep the target's key and inserts get new ones.
     existing = merged.filter(F.col("action") != INSERT)
@@ -433,8 +432,7 @@ def _non_key_changed(target: DataFrame, keys: list[str], key_col: str):
 
 def _upsert_payers(target: DataFrame, source: DataFrame) -> DataFrame:
     """Payer merge: keys kept; the Unknown payer (-1) always has key -1, others continue from 1."""
-    src = source.withColumn("payer_key", F.lit(None).cast("short"))
-    merged = upsert(target, src.select(*target.columns), ["legacy_payer_id"],
+    merged = upsert(target, source.select(*[c for c in target.columns if c != "payer_key"]), ["legacy_payer_id"],
                     changed=_non_key_changed(target, ["legacy_payer_id"], "payer_key"))
     existing = merged.filter(F.col("action") != INSERT)
     new = merged.filter(F.col("action") == INSERT).drop("payer_key")

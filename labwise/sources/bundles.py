@@ -45,12 +45,14 @@ BUNDLE = T.StructType([
 
 
 def json_value_ok(body: Column) -> Column:
-    """The text is one JSON value: it parses, and a container ends with its closing bracket."""
-    text = F.trim(body)
-    parsed = F.try_parse_json(text)
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    closes = F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True))
-    return F.coalesce(parsed.isNotNull() & closes, F.lit(False))
+    """The text is exactly one JSON value, with white space around it or not.
+
+    The parser stops after a first value. Text that is valid both as the only element of
+    an array and as the value of a field can be neither several values nor none.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    value = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return element.isNotNull() & value.isNotNull()
 
 
 def parse_bundles(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labwise.plans.governance import order_views, valid_overrides
+from labwise.plans.governance import order_views, override_window_of, valid_overrides
 from labwise.session import configure, new_work_dir
 from labwise.sources.tables import SCHEMAS
 
@@ -36,7 +36,8 @@ def alert_stream(log_stream: DataFrame, log_stream2: DataFrame, lateness: str =
     return joined.filter(F.col("override_id").isNull()).select("audit_id", "user_id", "entity_id", "occurred_at")
 
 
-def run_alerts(spark: SparkSession, source_dir: str, work_dir: str) -> str:
+def run_alerts(spark: SparkSession, source_dir: str, work_dir: str) -> tuple[str, str]:
+    """Run the stream over what has arrived; returns the sink and the watermark at which it stopped."""
     def read():
         return (spark.readStream.schema(SCHEMAS["access_log"]).option("pathGlobFilter", "access_log*.parquet")
                 .parquet(source_dir))
@@ -48,11 +49,22 @@ def run_alerts(spark: SparkSession, source_dir: str, work_dir: str) -> str:
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return out
+    marks = [p["eventTime"].get("watermark") for p in query.recentProgress if p.get("eventTime")]
+    return out, max((m for m in marks if m), default="1970-01-01T00:00:00.000Z")
+
+
+def open_alerts(log: DataFrame, watermark: str) -> DataFrame:
+    """Alerts for the views that the stream still held when it stopped: those from its watermark on."""
+    since = F.lit(watermark).cast("timestamp") - F.expr("INTERVAL 2 HOURS")
+    recent = log.filter(F.col("occurred_at") >= since)
+    alerts = override_window_of(recent).filter("not open").select("audit_id")
+    views = order_views(recent).filter(F.col("occurred_at") >= F.lit(watermark).cast("timestamp"))
+    return views.join(alerts, "audit_id").select("audit_id", "user_id", "entity_id", "occurred_at")
 
 
 def restricted_access_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    out = run_alerts(spark, base_dir, new_work_dir(spark, "access-alerts"))
-    return spark.read.schema("audit_id long, user_id long, entity_id string, occurred_at timestamp").parquet(
-        out).dropDuplicates(["audit_id"])
+    out, watermark = run_alerts(spark, base_dir, new_work_dir(spark, "access-alerts"))
+    streamed = spark.read.schema("audit_id long, user_id long, entity_id string, occurred_at timestamp").parquet(out)
+    log = spark.read.schema(SCHEMAS["access_log"]).parquet(f"{base_dir}/access_log.parquet")
+    return streamed.unionByName(open_alerts(log, watermark)).dropDuplicates(["audit_id"])
