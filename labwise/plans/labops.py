@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labwise.functions.calendar import local_date, utc_date
+from labwise.functions.calendar import local_date, utc_date, utc_instant
 from labwise.functions.flags import abnormal_flag, format_3dp, range_text
+from labwise.functions.identity import accession_no, invoice_reference, record_no
 from labwise.operators.joins import bounded_broadcast
 from labwise.session import configure
 from labwise.sources.tables import Tables
@@ -388,3 +389,49 @@ def insured_documents(spark: SparkSession, base_dir: str, tz: str = "America/Tor
         F.lit("Invoice").alias("doc_type"), F.lit("OHIP").alias("party"), "reference",
         F.lit("Lab.OHIP").alias("account"), "amount", F.lit("EXEMPT").alias("tax_code"),
         local_date(F.col("created_at"), tz).alias("doc_date"))
+
+
+def result_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each patient's numeric results of a test and unit in time order, with the change from the one before.
+
+    Only the latest entry of a result counts, and none that was cancelled.
+    """
+    dated = F.filter("results", lambda r: r["result_id"].isNotNull() & r["test_id"].isNotNull() & r["resulted_at"].isNotNull())
+    latest = latest_entries(_tables(spark, base_dir).requisition_items.withColumn("results", dated)).filter(
+        "value_numeric is not null and status is distinct from 'Cancelled'")
+    series = Window.partitionBy("patient_id", "test_id", "unit_code").orderBy("resulted_at", "result_id")
+    previous = F.lag(F.struct("value_numeric", "resulted_at")).over(series)
+    hours = (F.unix_micros("resulted_at") - F.unix_micros("previous.resulted_at")) / F.lit(3.6e9)
+    return latest.withColumn("position", F.row_number().over(series)).withColumn("previous", previous).select(
+        "result_id", "patient_id", "test_id", "unit_code", "position", "value_numeric",
+        F.col("previous.value_numeric").alias("previous_value"),
+        (F.col("value_numeric") - F.col("previous.value_numeric")).alias("change"), hours.alias("hours_since"))
+
+
+def turnaround_targets(spark: SparkSession, base_dir: str, now: dt.datetime = dt.datetime(2026, 10, 31)) -> DataFrame:
+    """Per test: how many items were resulted later than the catalog promises, and how many open ones are overdue.
+
+    An item is done when the last of its results first came in; corrections don't count.
+    """
+    t = _tables(spark, base_dir)
+    targets = catalog(t).filter("turnaround_hours is not null").select("test_id", F.col("turnaround_hours").cast("int").alias("target_hours"))
+    dated = F.filter("results", lambda r: r["resulted_at"].isNotNull())
+    first_times = F.transform(F.array_distinct("dated.result_id"), lambda k: F.array_min(
+        F.transform(F.filter("dated", lambda r: r["result_id"].eqNullSafe(k)), lambda r: r["resulted_at"])))
+    done = F.when(F.col("item_status") == "Resulted", F.array_max(first_times))
+    items = t.requisition_items.filter("collected_at is not null and item_status is distinct from 'Cancelled'").withColumn(
+        "dated", dated).select("test_id", "collected_at", done.alias("done_at")).join(targets, "test_id")
+    due = F.col("collected_at") + F.make_dt_interval(hours=F.col("target_hours"))
+    is_open = F.col("done_at").isNull()
+    counts = items.groupBy("test_id", "target_hours").agg(
+        F.count("done_at").alias("resulted"), F.count_if(F.col("done_at") > due).alias("late"),
+        F.count_if(is_open).alias("open_items"), F.count_if(is_open & (due < utc_instant(now))).alias("overdue"))
+    return counts.select("test_id", "target_hours", "resulted", "late",
+                         F.try_divide(F.col("late").cast("double"), F.col("resulted")).alias("late_pct"), "open_items", "overdue")
+
+
+def format_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Display identifiers of every requisition: accession number, patient record and invoice reference."""
+    heads = requisitions(_tables(spark, base_dir).requisition_items)
+    return heads.select("requisition_id", accession_no(F.year("created_at"), F.col("requisition_id")).alias("accession_no"),
+                        record_no(F.col("patient_id")).alias("record_no"), invoice_reference(F.col("requisition_id")).alias("invoice_reference"))

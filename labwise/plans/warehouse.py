@@ -471,6 +471,19 @@ def run_history(wh: Warehouse) -> DataFrame:
     ).orderBy(F.desc("run_id"))
 
 
+def runs_by_outcome(runs: DataFrame) -> DataFrame:
+    """How many load runs succeeded and how many failed."""
+    return runs.agg(F.count_if(F.col("status") == "Succeeded").alias("succeeded"),
+                    F.count_if(F.col("status") == "Failed").alias("failed"))
+
+
+def copy_history(wh: Warehouse) -> DataFrame:
+    """Copies into this store, newest first, with their window of runs and what they changed."""
+    return wh.read("copy_run").select(
+        F.col("copy_id").alias("copy_run"), "from_run", "to_run", "facts_staged", "facts_inserted", "facts_updated",
+    ).orderBy(F.desc("copy_run"))
+
+
 def facts_in_run_window(facts: DataFrame, lo: int, hi: int) -> DataFrame:
     """Facts inserted or updated by a run in (lo, hi]; a NULL updated_run_id never matches."""
     in_window = (
@@ -536,6 +549,7 @@ def copy_warehouse(spark: SparkSession, src_root: str, dst_root: str) -> DataFra
         "dim_payer": dst.write(src.read("dim_payer"), folder, "dim_payer"),
         "dim_patient": dst.write(patients, folder, "dim_patient"),
         "load_run": dst.write(src.read("load_run"), folder, "load_run"),
+        "reject_row": dst.write(src.read("reject_row"), folder, "reject_row"),
         "copy_run": dst.write(copies.unionByName(row), folder, "copy_run"),
         "copy_watermark": dst.write(spark.createDataFrame([("copy", max(lo, hi))], SCHEMAS["copy_watermark"]),
                                     folder, "copy_watermark"),
@@ -543,7 +557,6 @@ def copy_warehouse(spark: SparkSession, src_root: str, dst_root: str) -> DataFra
     for table, path in written.items():
         entries = replace_entries(entries, table, [path])
     entries = replace_entries(entries, "fact_lab_result", [fact_path])
-    entries = replace_entries(entries, "reject_row", src.paths("reject_row"))
     dst.publish(entries)
     return row.select("from_run", "to_run", "facts_staged", "facts_inserted", "facts_updated")
 
