@@ -8,8 +8,8 @@ comparable (optimal densification). Bands of bins then deal documents into bucke
 Documents of a bucket are first compared with one of them only, a star, which joins a
 large group of copies at the cost of one comparison a document. Where a bucket still
 spans several groups, its remaining pairs across groups are judged inside the tasks,
-block by block: first by their sketches and sizes, then, near the threshold, by their
-shingles. Every link is confirmed on the full shingle sets.
+block by block: first by bounds on what they can share, which no link exceeds, then by
+their shingles. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,14 +30,12 @@ from labwise.session import stored
 BINS = 128
 #: At a similarity of 0.8 all 32 bands of 4 bins differ for one pair in 20 million.
 BAND_BINS = 4
-#: How far below the threshold an estimate still counts: four standard deviations of 128 bins.
-SLACK = 0.14
 #: Members of a bucket that are compared with each other by one task.
 BLOCK = 512
 #: Parts that the comparisons with one document are dealt over.
 SPREAD = 64
 
-SKETCH = "doc_id long, n_shingles long, set_key binary, buckets array<long>, bins binary"
+SKETCH = "doc_id long, n_shingles long, set_key binary, buckets array<long>"
 
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 #: For each bin, the order in which it looks for a filled one: itself, then the others at random.
@@ -71,20 +69,23 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(text, words)
                 if len(shingles):
-                    bins = sketch(shingles)
                     key = blake2b(shingles.tobytes(), digest_size=16).digest()
-                    rows.append((doc_id, len(shingles), key, bucket_keys(bins), mix(bins).astype(np.uint8).tobytes()))
+                    rows.append((doc_id, len(shingles), key, bucket_keys(sketch(shingles))))
                 else:
-                    rows.append((doc_id, 0, b"", np.empty(0, np.int64), b""))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "buckets", "bins"])
+                    rows.append((doc_id, 0, b"", np.empty(0, np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "buckets"])
 
     return docs.select("doc_id", "text").mapInPandas(run, SKETCH)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two shingle sets share at least ``percent`` of their union."""
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= percent * (len(a) + len(b) - common)
+    return enough(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent)
+
+
+def enough(common: int, a: int, b: int, percent: int) -> bool:
+    """Whether ``common`` shingles are at least ``percent`` of the union of sets of ``a`` and ``b``."""
+    return 100 * common >= percent * (a + b - common)
 
 
 def candidates(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -161,29 +162,32 @@ def remaining_links(
     dealt = open_members.join(sets, "doc_id").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "bucket", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "own",
-        "doc_id", "component", "star", "buckets", "bins", "shingles",
+        "doc_id", "component", "star", "buckets", "shingles",
     )
-    least = percent / 100 - SLACK
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         ids, group, own = (rows[c].to_numpy().copy() for c in ("doc_id", "component", "own"))
         bucket, star = rows["bucket"].iloc[0], rows["star"].iloc[0]
-        bins = np.frombuffer(b"".join(rows["bins"]), np.uint8).reshape(-1, BINS)
         buckets = np.stack(rows["buckets"].to_numpy())
         sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
         size = np.array([len(x) for x in sets])
+        # Sets share at most as many shingles as one has in slots that the other fills.
+        slots, filled = [x.astype(np.uint16) for x in sets], np.zeros(1 << 16, bool)
         low, high = own == rows["left"].iloc[0], own == rows["right"].iloc[0]
         links = []
         for i in np.flatnonzero(low & (ids != star)):
             near = np.flatnonzero(high & (group != group[i]) & ((ids > ids[i]) | (low != high)) & (ids != star))
-            near = near[(bins[near] == bins[i]).mean(axis=1) >= least]
             near = near[100 * np.minimum(size[near], size[i]) >= percent * np.maximum(size[near], size[i])]
             # A pair that shares several buckets is compared in the first of them.
             near = near[buckets[i][(buckets[near] == buckets[i]).argmax(axis=1)] == bucket]
+            filled[slots[i]] = True
             for k in near:
-                if group[k] != group[i] and similar(sets[i], sets[k], percent):
+                if group[k] == group[i] or not enough(np.count_nonzero(filled[slots[k]]), size[i], size[k], percent):
+                    continue
+                if similar(sets[i], sets[k], percent):
                     links.append((ids[i], ids[k]))
                     group[group == group[k]] = group[i]
+            filled[slots[i]] = False
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return dealt.groupBy("bucket", "left", "right").applyInPandas(compare, "a long, b long")
@@ -212,7 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     links = stored(confirmed(star_pairs(members), docs, words, percent), "links")
     groups = linked_components(links)
-    sketched = firsts.select("doc_id", "buckets", "bins")
+    sketched = firsts.select("doc_id", "buckets")
     more = stored(remaining_links(members, groups, sketched, docs, words, percent), "links")
     if not more.isEmpty():
         groups = linked_components(links.unionByName(more))

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -87,6 +88,19 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_whose_sketches_differ_much(spark):
+    """Links at exactly the threshold, in buckets where the smallest document is like neither of the two."""
+    rows, pairs = [], []
+    for name, left_out in ((348, 1), (2384, 3), (19402, 3)):
+        words = [f"w{name}x{k}" for k in range(5)]
+        rows += [" ".join(c) for n in (1, 2, 3) for c in combinations(words, n)]
+        rows += [" ".join(words), " ".join(words[:left_out] + words[left_out + 1 :])]
+        pairs.append(len(rows) - 2)
+    found = by_doc(near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), words=1))
+    assert {k for k, r in found.items() if r.component_id != k} == {k + 1 for k in pairs}
+    assert [found[k + 1].component_id for k in pairs] == pairs
+
+
 def test_repeats_equal_brute_force(docs, empty):
     seen, expected = set(), {}
     for k, t in enumerate(texts()):
