@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Groups with more than one row in this many are looked up by broadcast; there can be no more of them than this.
@@ -32,6 +32,8 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
 
 #: A sieve has so many bits, 16 MB, whatever the number of keys.
 SIEVE_BITS = 27
+#: The same for one of few keys: 1 MB.
+SMALL_SIEVE_BITS = 23
 
 
 def sieve(keys: DataFrame, column: str) -> np.ndarray:
@@ -40,15 +42,32 @@ def sieve(keys: DataFrame, column: str) -> np.ndarray:
     It only spares work: the more keys there are, the more others it lets through, so what
     passes still has to be joined.
     """
-    slot = F.col(column).bitwiseAND(F.lit((1 << SIEVE_BITS) - 1))
-    words = keys.select(F.shiftright(slot, 6).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int")).alias("bit"))
-    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    table = np.zeros(1 << (SIEVE_BITS - 6), np.int64)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table.view(np.uint64)
+    return _tables(keys.select(_bit(column, SIEVE_BITS, 0).alias("set")))[0]
+
+
+def sieves(keys: DataFrame, column: str, few: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`sieve` of all keys and a small one of those for which ``few`` holds, from one pass."""
+    small = F.when(few, _bit(column, SMALL_SIEVE_BITS, 1 << (SIEVE_BITS - 6)))
+    both = F.filter(F.array(_bit(column, SIEVE_BITS, 0), small), lambda x: x.isNotNull())
+    return _tables(keys.select(F.explode(both).alias("set")))
+
+
+def _bit(column: str, bits: int, offset: int) -> Column:
+    """The word and the bit in it that stand for a key in a table that begins at word ``offset``."""
+    slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)).cast("int"))
+    return F.struct((F.shiftright(slot, 6) + offset).cast("int").alias("word"), bit.alias("bit"))
+
+
+def _tables(keys: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    found = keys.groupBy("set.word").agg(F.bit_or("set.bit").alias("bits")).toArrow()
+    large = 1 << (SIEVE_BITS - 6)
+    table = np.zeros(large + (1 << (SMALL_SIEVE_BITS - 6)), np.int64)
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return table[:large].view(np.uint64), table[large:].view(np.uint64)
 
 
 def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which ``keys`` may be in the sieve ``table``; those that are in it always pass."""
-    slot = keys.astype(np.int64, copy=False).view(np.uint64) & np.uint64((1 << SIEVE_BITS) - 1)
+    slot = keys.astype(np.int64, copy=False).view(np.uint64) & np.uint64(64 * len(table) - 1)
     return (table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)

@@ -8,6 +8,10 @@ A first pass counts the entries and keeps those that occur more than once in a b
 table of fixed size. A second pass compares the windows of these entries, first within
 each task, so that frequent passages shrink before they are shuffled, and then across
 the corpus. The bit table only spares work: what it lets through in vain finds no partner.
+
+A short string may stand in millions of documents between different neighbours. The windows
+of such frequent entries are dealt by their own hash, so equal ones still meet, but no task
+has to hold all of them.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labwise.llm.lookup import passes, sieve
+from labwise.llm.lookup import passes, sieves
 from labwise.llm.shingles import mix
 
 WINDOW = 100
@@ -30,6 +34,8 @@ SEED = 24
 #: Bytes of text whose windows a task compares at a time, and the longest stretch hashed at once.
 BLOCK = 1 << 22
 STRETCH = 1 << 20
+#: Entries that occur more often are spread over many tasks; so many take some 30 MB in one.
+FREQUENT = 10_000
 
 PARTS = "entry long, doc_id long, start long, windows long, bytes binary"
 
@@ -122,8 +128,12 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(([0], cut)), np.concatenate((cut, [len(columns[0])]))
 
 
-def _compare_block(texts: list[tuple[int, bytes]], table: np.ndarray) -> pd.DataFrame:
-    """Windows of a block of texts: those repeated within it, and the first ones with their bytes."""
+def _compare_block(texts: list[tuple[int, bytes]], table: np.ndarray, frequent: np.ndarray) -> pd.DataFrame:
+    """Windows of a block of texts: those repeated within it, and the first ones with their bytes.
+
+    A first window of a ``frequent`` entry has its own hash as entry and no bytes. What is
+    repeated needs no partner any more and is filed under its document.
+    """
     found = []
     for k, (_, data) in enumerate(texts):
         for at, part in stretches(data):
@@ -137,9 +147,11 @@ def _compare_block(texts: list[tuple[int, bytes]], table: np.ndarray) -> pd.Data
     entry, window, doc, start = (np.concatenate(c) for c in zip(*found))
     ids = np.array([d for d, _ in texts], np.int64)
     later = _later(window, ids[doc], start)
-    low, high = _runs(doc, later, start - np.arange(len(start)), np.where(later, 0, entry))
+    alone = ~later & passes(frequent, entry.view(np.int64))
+    entry = np.where(later, ids[doc].view(np.uint64), np.where(alone, window, entry))
+    low, high = _runs(doc, later, alone, start - np.arange(len(start)), entry)
     first, size = start[low], high - low
-    cut = [None if later[i] else texts[doc[i]][1][s : s + n - 1 + WINDOW] for i, s, n in zip(low, first, size)]
+    cut = [None if later[i] else b"" if alone[i] else texts[doc[i]][1][s : s + n - 1 + WINDOW] for i, s, n in zip(low, first, size)]
     return pd.DataFrame({"entry": entry[low].view(np.int64), "doc_id": ids[doc[low]], "start": first, "windows": size, "bytes": cut})
 
 
@@ -150,7 +162,8 @@ def _compare_entries(rows: pd.DataFrame) -> pd.DataFrame:
     if not len(rows):
         return done[["doc_id", "start", "windows"]]
     size = rows["windows"].to_numpy()
-    hashed = [_strings(_hashes(np.frombuffer(b, np.uint8)), WINDOW) for b in rows["bytes"]]
+    entry = rows["entry"].to_numpy(np.int64).view(np.uint64)
+    hashed = [_strings(_hashes(np.frombuffer(b, np.uint8)), WINDOW) if b else entry[k : k + 1] for k, b in enumerate(rows["bytes"])]
     doc, offset = np.repeat(rows["doc_id"].to_numpy(), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     start = np.repeat(rows["start"].to_numpy(), size) + offset
     later = _later(np.concatenate(hashed), doc, start)
@@ -162,9 +175,13 @@ def _compare_entries(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.concat((done[["doc_id", "start", "windows"]], more))
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Runs of windows that also start earlier: ``doc_id``, ``start`` and the number of ``windows``."""
-    table = docs.sparkSession.sparkContext.broadcast(sieve(entry_counts(docs).filter("n > 1"), "entry"))
+def filed_windows(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """The windows that may be repeated, under the ``entry`` where equal ones meet.
+
+    Entries that occur more than ``frequent`` times are split up by the hash of the window.
+    """
+    counts = entry_counts(docs).filter("n > 1")
+    tables = docs.sparkSession.sparkContext.broadcast(sieves(counts, "entry", F.col("n") > frequent))
 
     def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block, size = [], 0
@@ -173,9 +190,15 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 block.append((doc_id, _bytes(text)))
                 size += len(block[-1][1])
                 if size >= BLOCK:
-                    yield _compare_block(block, table.value)
+                    yield _compare_block(block, *tables.value)
                     block, size = [], 0
-        yield _compare_block(block, table.value)
+        yield _compare_block(block, *tables.value)
+
+    return docs.select("doc_id", "text").mapInPandas(within, PARTS)
+
+
+def repeated_windows(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+    """Runs of windows that also start earlier: ``doc_id``, ``start`` and the number of ``windows``."""
 
     def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_rows: list[pd.DataFrame] = []  # of the last entry, which may go on in the next batch
@@ -191,20 +214,21 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         if open_rows:
             yield _compare_entries(pd.concat(open_rows))
 
-    found = docs.select("doc_id", "text").mapInPandas(within, PARTS)
+    found = filed_windows(docs, frequent)
     return found.repartition("entry").sortWithinPartitions("entry").mapInPandas(across, "doc_id long, start long, windows long")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Each document without the bytes of passages that stand earlier in the corpus.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Texts are taken as UTF-8, null
     as empty. A byte goes if a string of 100 bytes that covers it also starts in a document
     of smaller id, or earlier in the same one. An empty table gives an empty result.
+    Short strings that occur more than ``frequent`` times are compared by many tasks.
     Returns ``doc_id``, ``n_bytes``, ``removed`` (start and end of each run of removed bytes) and
     ``kept``, the bytes that are left.
     """
-    places = repeated_windows(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
+    places = repeated_windows(docs, frequent).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
     joined = docs.select("doc_id", "text").join(places, "doc_id", "left")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

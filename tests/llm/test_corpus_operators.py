@@ -116,6 +116,16 @@ def test_repeats_equal_brute_force(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_of_frequent_short_strings(spark, docs):
+    """A phrase between different neighbours: its windows spread, and equal ones still meet."""
+    phrase = " ".join(prose(7, 18))
+    rows = [(k, f"{' '.join(prose(1000 + k, 40, 10**9))} {phrase} {' '.join(prose(2000 + k, 40, 10**9))}") for k in range(400)]
+    hot = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    largest = [repeats.filed_windows(hot, n).groupBy("entry").count().agg(F.max("count")).first()[0] for n in (1000, 50)]
+    assert largest[0] > 300 and largest[1] <= 50
+    assert by_doc(repeats.remove_repeats(docs, frequent=1)) == by_doc(repeats.remove_repeats(docs))
+
+
 def test_benchmark_passages(spark, empty):
     item, other = prose(1, 40), prose(2, 30)
     edited = [*item[:2], "changed", *item[3:]]
