@@ -13,6 +13,7 @@ import os
 import unicodedata
 import zlib
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
@@ -144,9 +145,19 @@ def _give(sizes, bins, fill, capacity, source, own) -> bool:
             _put(sizes, bins, fill, [i], takes[np.argmin(free[takes])])
             return True
     reach = np.where(free[bins] >= 0, sizes + free[bins], -1)  # largest size each piece could make way for
+    # What is possible depends on the sum of the given sizes alone, so each sum is tried once,
+    # and two pieces of a size stand for all of them.
+    alike, pieces, tried = Counter(), [], set()
+    for i, size in zip(own, sizes[own].tolist()):
+        alike[size] += 1
+        if alike[size] <= 2:
+            pieces.append(i)
     for n in (1, 2):
-        for given in combinations(own[:64], n):
-            size = sizes[list(given)].sum()
+        for given in combinations(pieces, n):
+            size = int(sum(sizes[i] for i in given))
+            if size in tried:
+                continue
+            tried.add(size)
             ways = np.flatnonzero((reach >= size) & (sizes < size))
             if len(ways):
                 back = ways[np.argmin(sizes[ways])]

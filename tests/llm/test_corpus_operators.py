@@ -165,6 +165,14 @@ def test_local_search_empties_bins():
     assert len(set(bins)) <= -(-sizes.sum() // 1000) + 2
 
 
+def test_local_search_tries_every_piece():
+    """Of 71 pieces, only the last can be exchanged: 9 tokens for 5 in a bin with room for 4 more."""
+    sizes = np.array([5] * 70 + [9] + [5, 991] * 90)
+    start = np.array([0] * 71 + [b for b in range(1, 91) for _ in range(2)])
+    fill = np.bincount(packing.local_search(sizes, start, 1000), sizes)
+    assert fill.sum() == sizes.sum() and fill.max() == 1000 and fill[0] == 355
+
+
 def test_quality_on_held_out_labels(spark, small, empty):
     docs = spark.read.parquet(f"{small}/../sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{small}/../sf0.01/labels.parquet")
