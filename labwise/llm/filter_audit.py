@@ -168,6 +168,7 @@ def audited_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = f"{sf_dir}/documents.parquet"
     docs = spark.read.parquet(path)
     files = max(1, -(-len(docs.inputFiles()) // BATCHES))
-    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files).parquet(path)
+    # As a pattern, the path may also name a single file; streams otherwise read folders only.
+    stream = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", files).parquet(f"{sf_dir}/{{documents}}.parquet")
     counts = mask_counts(stream, spark.read.parquet(f"{sf_dir}/labels.parquet"), new_work_dir(spark, "filter-audit"))
     return filter_effects(counts)
