@@ -10,6 +10,7 @@ room in few sequences until they fall empty.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 import zlib
 from bisect import bisect_left, insort
@@ -27,8 +28,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 #: Documents of a packing group: its last sequence weighs little, and one task holds it easily.
 GROUP_DOCS = 10_000
-#: Words whose token ids a worker remembers, at about 150 bytes each.
-KNOWN_WORDS = 1_500_000
+#: Words whose token ids a worker remembers, and the longest of them in bytes: 60 MB at most in all.
+KNOWN_WORDS, KNOWN_LENGTH = 400_000, 40
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -48,30 +49,40 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        # Special tokens count wherever they stand in a text, before anything else is done to it.
+        special = {t.content.encode(): k for k, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._special = {token: k.to_bytes(4, "little") for token, k in special.items()}
+        self._cut = re.compile(b"(%s)" % (b"|".join(map(re.escape, special)) or b"(?!)")).split
         self._model = self._tokenizer.model
         # Byte-level vocabularies spell printable Latin-1 bytes as themselves, and the others, in order, from U+0100 on.
         hidden = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
         self._spelling = {b: 256 + i for i, b in enumerate(hidden)}
         self._known: dict[bytes, bytes] = {}
+        self._earlier: dict[bytes, bytes] = {}
 
     def _learn(self, word: bytes) -> bytes:
+        ids = self._earlier.get(word) or self._tokenise(word)
+        if len(word) <= KNOWN_LENGTH:
+            self._known[word] = ids
+        return ids
+
+    def _tokenise(self, word: bytes) -> bytes:
         stem = word.rstrip(self._SYMBOLS)
         text = word.decode()
         if stem[-1:].isalpha() and stem != word:
-            ids = b"".join(self._known.get(w) or self._learn(w) for w in (stem, word[len(stem) :]))
-        elif text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            return b"".join(self._known.get(w) or self._learn(w) for w in (stem, word[len(stem) :]))
+        if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
             spelt = word.decode("latin-1").translate(self._spelling)
-            ids = np.array([t.id for t in self._model.tokenize(spelt)], "<u4").tobytes()
-        else:
-            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self._known[word] = ids
-        return ids
+            return np.array([t.id for t in self._model.tokenize(spelt)], "<u4").tobytes()
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode("utf-8", "replace").lower().split()
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
+        parts = self._cut((text or "").encode("utf-8", "replace"))
+        return b"".join(self._special[part] if k % 2 else self._words(part.lower().split()) for k, part in enumerate(parts))
+
+    def _words(self, words: list[bytes]) -> bytes:
+        if len(self._known) > KNOWN_WORDS // 2:  # words that no text has needed since the last time are forgotten
+            self._earlier, self._known = self._known, {}
         ids = list(map(self._known.get, words))
         if None in ids:
             ids = [self._known.get(w) or self._learn(w) if i is None else i for w, i in zip(words, ids)]

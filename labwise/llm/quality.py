@@ -1,9 +1,10 @@
 """A document quality classifier trained by two views that teach each other.
 
 One view sees only what a text looks like, the other only the metadata of its page.
-Both start from the same labelled documents. In each round, each view labels the
-unlabelled documents it is sure about, and the other view learns from them too. The
-views' scores are then calibrated and weighed on labelled documents that neither has seen.
+Both start from the same labelled documents. In each round, each view labels every
+unlabelled document it is sure about, and the other view learns from them too: Spark adds
+up what they contribute to its regression, so only sums reach the driver. The views'
+scores are then calibrated and weighed on labelled documents that neither has seen.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Most documents, labelled and unlabelled, that the classifier is fitted on; all are scored.
+from labwise.session import stored
+
+#: Most labelled documents that the classifier is fitted on; all unlabelled ones take part, and all are scored.
 FIT_DOCS = 10_000
-ROUNDS = 4
+ROUNDS = 5
 #: Probability from which a view's own label is passed on.
 SURE = 0.98
 #: Share of the labelled documents that calibrates and weighs the views.
@@ -29,6 +32,8 @@ HELD_OUT = 0.25
 KEPT_FROM = 0.5
 #: The columns that the two views look at.
 SEEN = ("text", "source", "lang", "n_chars")
+#: Columns with the features of each view.
+VIEWS = ("text_view", "page_view")
 #: Buckets that the values of a metadata column fall into.
 BUCKETS = 32
 
@@ -80,23 +85,38 @@ class Logistic:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> Logistic:
-        mean, scale = x.mean(axis=0), x.std(axis=0)
-        scale = np.where(scale > 1e-9, scale, 1.0)
-        z = np.column_stack(((x - mean) / scale, np.ones(len(x))))
-        ridge = np.diag([*np.full(x.shape[1], penalty), 1e-6])
-        w = np.zeros(z.shape[1])
+    def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
+        scale = x.std(axis=0)
+        model = cls(x.mean(axis=0), np.where(scale > 1e-9, scale, 1.0), np.zeros(x.shape[1] + 1))
         for _ in range(25):
-            p = _probability(z @ w)
-            step = np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + ridge, z.T @ (y - p) - ridge @ w)
-            w += step
-            if np.abs(step).max() < 1e-6:
+            before, model = model, model.improved(model.sums(x, y))
+            if np.abs(model.weights - before.weights).max() < 1e-6:
                 break
-        return cls(mean, scale, w)
+        return model
+
+    def _design(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack(((x - self.mean) / self.scale, np.ones(len(x))))
+
+    def sums(self, x: np.ndarray, y: np.ndarray, bounded: bool = False) -> np.ndarray:
+        """What rows contribute to a step: the Hessian, and the gradient as its last column.
+
+        With ``bounded``, the largest Hessian there can be stands in for it. The step is shorter then,
+        and never overshoots, even when the rows contradict what the model was sure about.
+        """
+        z = self._design(x)
+        p = _probability(z @ self.weights)
+        bend = np.full(len(p), 0.25) if bounded else p * (1 - p)
+        return np.column_stack(((z * bend[:, None]).T @ z, z.T @ (y - p)))
+
+    def improved(self, sums: np.ndarray, penalty: float = 1.0) -> Logistic:
+        """The model after one Newton step with the ``sums`` of all rows."""
+        ridge = np.diag([*np.full(len(self.mean), penalty), 1e-6])
+        step = np.linalg.solve(sums[:, :-1] + ridge, sums[:, -1] - ridge @ self.weights)
+        return Logistic(self.mean, self.scale, self.weights + step)
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """The log-odds of label 1."""
-        return (x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1]
+        return self._design(x) @ self.weights
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
@@ -116,19 +136,44 @@ class CoTrained:
         return _probability(self.both.score(np.clip(scores, -15, 15)))
 
 
-def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> CoTrained:
-    """Fit both views on the ``labelled`` documents and on what each learns about the ``pool``."""
+def told(models: list[Logistic], views: list[np.ndarray]) -> np.ndarray:
+    """What each view learns from the labels that the other is sure about: a count and its sums, one after the other."""
+    found = []
+    odds = [_probability(m.score(x)) for m, x in zip(models, views)]
+    for k, other in ((0, 1), (1, 0)):
+        sure = np.maximum(odds[other], 1 - odds[other]) >= SURE
+        found += [[sure.sum()], models[k].sums(views[k][sure], odds[other][sure] > 0.5, bounded=True).ravel()]
+    return np.concatenate(found)
+
+
+def exchanged(pool: DataFrame, models: list[Logistic]) -> np.ndarray:
+    """:func:`told`, added up over all documents of ``pool`` (``text_view``, ``page_view``)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = sum(told(models, [np.stack(batch[v]) for v in VIEWS]) for batch in batches if len(batch))
+        if not np.isscalar(total):
+            yield pd.DataFrame({"at": np.arange(len(total)), "value": total})
+
+    rows = pool.select(*VIEWS).mapInPandas(run, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    return rows.sort_values("at")["value"].to_numpy()
+
+
+def co_train(labelled: list[np.ndarray], y: np.ndarray, pool: DataFrame) -> CoTrained:
+    """Fit both views on the ``labelled`` documents and on what they tell each other about the ``pool``.
+
+    However large the pool is, it weighs no more than the labelled documents.
+    """
     held = np.arange(len(y)) % round(1 / HELD_OUT) == 0 if len(y) > 20 else np.zeros(len(y), bool)
-    seen = [(x[~held], y[~held]) for x in labelled]
-    models = [Logistic.fit(*s) for s in seen]
+    models = [Logistic.fit(x[~held], y[~held]) for x in labelled]
     for _ in range(ROUNDS):
-        if not len(pool[0]):
+        sums = exchanged(pool, models)
+        if not len(sums):
             break
-        told = [_probability(m.score(x)) for m, x in zip(models, pool)]
-        for k, other in ((0, 1), (1, 0)):
-            sure = np.maximum(told[other], 1 - told[other]) >= SURE
-            x = np.concatenate((seen[k][0], pool[k][sure]))
-            models[k] = Logistic.fit(x, np.concatenate((seen[k][1], told[other][sure] > 0.5)))
+        for k, x in enumerate(labelled):
+            size = models[k].weights.size
+            sure, new, sums = sums[0], sums[1 : 1 + size * (size + 1)].reshape(size, -1), sums[1 + size * (size + 1) :]
+            weight = min(1.0, np.count_nonzero(~held) / max(1.0, sure))
+            models[k] = models[k].improved(models[k].sums(x[~held], y[~held], bounded=True) + weight * new)
     judged = held if held.any() else ~held
     scores = np.column_stack([np.clip(m.score(x[judged]), -15, 15) for m, x in zip(models, labelled)])
     return CoTrained(*models, Logistic.fit(scores, y[judged]))
@@ -137,30 +182,23 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple
 def fit_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> CoTrained | float:
     """The classifier for ``docs``, or the only label there is to learn (1 without any).
 
-    At most ``fit_docs`` labelled and as many unlabelled documents take part, drawn by a hash of their id.
+    At most ``fit_docs`` labelled documents take part, drawn by a hash of their id, and all unlabelled ones.
     """
-    marked = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-
-    def drawn(ids: DataFrame) -> DataFrame:
-        return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs)
+    marked = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.drop(columns="text").assign(features=list(text_view(batch["text"])))
-
-    unmarked = docs.select("doc_id").join(marked, "doc_id", "left_anti")
-    known = docs.select("doc_id").join(marked, "doc_id")
-    chosen = drawn(known).unionByName(drawn(unmarked.withColumn("quality", F.lit(None).cast("int"))))
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", *SEEN, F.col("quality").cast("double"))
-    kept = "doc_id long, source string, lang string, n_chars double, quality double, features array<double>"
-    fit = rows.withColumn("n_chars", F.col("n_chars").cast("double")).mapInPandas(featured, kept).toPandas()
-    fit = fit.sort_values("doc_id", ignore_index=True)
-    labelled = fit["quality"].notna().to_numpy()
-    y = fit["quality"][labelled].to_numpy()
+            views = zip(VIEWS, (text_view(batch["text"]), page_view(batch)))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], **{name: list(view) for name, view in views}})
+
+    seen = docs.select("doc_id", *SEEN[:-1], F.col("n_chars").cast("double"))
+    views = seen.mapInPandas(featured, f"doc_id long, {VIEWS[0]} array<double>, {VIEWS[1]} array<double>")
+    rows = stored(views.join(marked, "doc_id", "left"), "quality-views")
+    known = rows.filter("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs).toPandas()
+    y = known["quality"].to_numpy()
     if len(np.unique(y)) < 2:
         return float(y[0]) if len(y) else 1.0
-    text, page = np.stack(fit["features"]), page_view(fit)
-    return co_train((text[labelled], page[labelled]), y, (text[~labelled], page[~labelled]))
+    return co_train([np.stack(known[v]) for v in VIEWS], y, rows.filter("quality is null"))
 
 
 def quality_score(model: CoTrained | float) -> Column:
@@ -182,7 +220,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS)
     ``docs`` needs ``doc_id``, ``text``, ``source``, ``lang`` and ``n_chars``, all but the id nullable;
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; rows with null are ignored). Without
     labels of both kinds every document scores the only label there is, or 1. Other columns are
-    ignored; an empty table gives an empty result. Returns ``doc_id``, ``score`` (0 to 1) and
+    ignored, repeated rows are scored each, and an empty table gives an empty result. Returns ``doc_id``, ``score`` (0 to 1) and
     ``kept`` (a score of at least 0.5).
     """
     scored = docs.select("doc_id", quality_score(fit_quality(docs, labels, fit_docs)).alias("score"))

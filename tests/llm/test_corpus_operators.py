@@ -29,7 +29,7 @@ def texts() -> list[str | None]:
     passage = " ".join(prose(2, 60))
     found = [" ".join(base), *(" ".join(t) for t in near), " ".join(base).upper(), " ".join(base) + " \t\n"]
     found += [" ".join(prose(k, 80)) + " " + passage + " " + " ".join(prose(k + 50, 30)) for k in range(3, 9)]
-    found += [None, "", " ", "a", "a", "A\tb", "a  b", "é è 漢字 ß", "ab" * 300, "x" * 250, " ".join(prose(3, 30_000))]
+    found += ["A <|endoftext|> b<|startoftext|>!<|EndOfText|>", None, "", " ", "a", "a", "A\tb", "a  b", "é è 漢字 ß", "ab" * 300, "x" * 250, " ".join(prose(3, 30_000))]
     return found
 
 
@@ -143,7 +143,6 @@ def test_packing_round_trip(docs, empty):
 
     path = packing.vocabulary_file()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, path, size=256, group_docs=1000).toPandas()
     for k, t in enumerate(texts()):
         ids = [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0]
