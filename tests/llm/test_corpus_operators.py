@@ -237,3 +237,14 @@ def test_groups_with_one_hot_key(spark):
     found = attach_groups(rows, groups, ["k"], "size")
     assert found.count() == 5000 and found.filter("size = 1667 and first = 0 and k = 0").count() == 1667
     assert found.filter("first is null").count() == 0
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        found = attach_groups(rows, groups, ["k"], "size")
+        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) == 8 and max(tasks) < 900
