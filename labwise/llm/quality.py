@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from labwise.session import stored
 
-#: Most labelled documents that the classifier is fitted on; all unlabelled ones take part, and all are scored.
+#: How many labelled documents, at most, the classifier is fitted on; all unlabelled ones take part, and all are scored.
 FIT_DOCS = 10_000
 ROUNDS = 5
 #: Probability from which a view's own label is passed on.
@@ -182,7 +182,7 @@ def co_train(labelled: list[np.ndarray], y: np.ndarray, pool: DataFrame) -> CoTr
 def fit_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> CoTrained | float:
     """The classifier for ``docs``, or the only label there is to learn (1 without any).
 
-    At most ``fit_docs`` labelled documents take part, drawn by a hash of their id, and all unlabelled ones.
+    About ``fit_docs`` labelled documents at most take part, drawn by a hash of their id, and all unlabelled ones.
     """
     marked = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
 
@@ -194,7 +194,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) ->
     seen = docs.select("doc_id", *SEEN[:-1], F.col("n_chars").cast("double"))
     views = seen.mapInPandas(featured, f"doc_id long, {VIEWS[0]} array<double>, {VIEWS[1]} array<double>")
     rows = stored(views.join(marked, "doc_id", "left"), "quality-views")
-    known = rows.filter("quality is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs).toPandas()
+    known = rows.filter("quality is not null")
+    share = int(10**6 * min(1.0, fit_docs / max(1, known.count())))
+    known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(10**6)) < share).toPandas().sort_values("doc_id")
     y = known["quality"].to_numpy()
     if len(np.unique(y)) < 2:
         return float(y[0]) if len(y) else 1.0

@@ -243,7 +243,7 @@ def test_groups_with_one_hot_key(spark):
         for k, v in plain.items():
             spark.conf.set(k, v)
         found = attach_groups(rows, groups, ["k"], "size")
-        tasks = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        tasks = [r.n for r in found.groupBy(F.spark_partition_id()).agg(F.count("first").alias("n")).collect()]
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
