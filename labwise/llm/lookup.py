@@ -23,8 +23,8 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
     total = groups.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
     heavy = F.col(size) * HEAVY_SHARE > F.lit(total)
     top = groups.filter(heavy).select(*keys, F.struct(*values).alias("_top"))
-    # Not a literal: Spark would leave a constant slot out of the shuffle, and the hot keys would meet again.
-    slot = (F.col(size) * 0).cast("int").alias("_slot")
+    # Always 0, but not a literal: Spark would leave a constant slot out of the shuffle, and the hot keys would meet again.
+    slot = (F.col(size) < 0).cast("int").alias("_slot")
     rest = groups.filter(~heavy).select(*keys, slot, F.struct(*values).alias("_rest"))
     spread = F.when(F.col("_top").isNull(), 0).otherwise(F.monotonically_increasing_id() % 4096 + 1).cast("int")
     found = rows.join(F.broadcast(top), keys, "left").withColumn("_slot", spread).join(rest, [*keys, "_slot"], "left")
