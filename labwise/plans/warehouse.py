@@ -5,7 +5,9 @@ Storage layout under a warehouse root (any Hadoop-compatible path):
 * ``runs/r<tag>/<table>/`` — Parquet written by one run (staging, dimensions,
   the run's rejects, and the fact blocks it rewrote);
 * ``_manifests/m=<seq>/`` — one small Parquet table per published state listing
-  ``(table, part, path)``. The highest ``m`` is the current state.
+  ``(table, part, path)``. The highest ``m`` is the current state. A state is written
+  aside and then renamed to the number after the one it was derived from, which fails
+  if that number exists: of two writers, the slower one has to start again.
 
 A run writes everything it changes under its own folder and then appends one
 manifest: all tables become visible together, and a failed run leaves the
@@ -21,6 +23,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,13 +85,22 @@ class RunRefused(RuntimeError):
     """A run could not start because another one is still running."""
 
 
+class PublishConflict(RuntimeError):
+    """Another writer has published since the state was read; nothing was changed."""
+
+
 class Warehouse:
-    """Versioned Parquet tables under one root with an all-or-nothing publish."""
+    """Versioned Parquet tables under one root with an all-or-nothing publish.
+
+    An instance sees the state that was current when it was first read.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict = SCHEMAS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = {k: T._parse_datatype_string(v) if isinstance(v, str) else v for k, v in schemas.items()}
         self._entries = None
+        self._seq = 0
 
     # -- manifest ----------------------------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -109,15 +121,11 @@ class Warehouse:
             if m is None:
                 self._entries = []
             else:
-                latest = m.agg(F.max("m")).first()[0]
-                rows = m.filter(F.col("m") == latest).select("table", "part", "path").collect()
+                self._seq = int(m.agg(F.max("m")).first()[0])
+                rows = m.filter(F.col("m") == self._seq).select("table", "part", "path").collect()
                 self._entries = [(r.table, r.part, r.path) for r in rows]
         return self._entries
 
-    def seq(self) -> int:
-        m = self._manifest_df()
-        return 0 if m is None else int(m.agg(F.coalesce(F.max("m"), F.lit(0))).first()[0])
-
     def paths(self, table: str, min_part: int | None = None, max_part: int | None = None) -> list[str]:
         out = []
         for t, part, path in self.entries():
@@ -131,28 +139,43 @@ class Warehouse:
 
     def read(self, table: str, **part_range) -> DataFrame:
         paths = self.paths(table, **part_range)
-        schema = SCHEMAS[table]
+        schema = self.schemas[table]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def publish(self, entries: list[tuple[str, int | None, str]]) -> None:
-        """Make ``entries`` the current state in one small append."""
-        seq = self.seq() + 1
-        df = self.spark.createDataFrame(entries, MANIFEST_SCHEMA)
-        df.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_manifests/m={seq}")
-        self._entries = list(entries)
+        """Make ``entries`` the state after the one that this instance has read, or raise :class:`PublishConflict`."""
+        self.entries()
+        aside = f"{self.root}/_unpublished/{uuid.uuid4().hex}"
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.parquet(aside)
+        self._rename(aside, f"{self.root}/_manifests/m={self._seq + 1}")
+        self._entries, self._seq = list(entries), self._seq + 1
+
+    def _rename(self, source: str, target: str) -> None:
+        """Rename a folder unless ``target`` exists; the file system decides between writers."""
+        sc = self.spark.sparkContext
+        fs = sc._jvm.org.apache.hadoop.fs
+        old, new = fs.Path(source), fs.Path(target)
+        files = fs.FileContext.getFileContext(old.toUri(), sc._jsc.hadoopConfiguration())
+        files.mkdir(new.getParent(), None, True)
+        try:
+            files.rename(old, new, sc._gateway.new_array(getattr(fs, "Options$Rename"), 0))
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in str(error.java_exception):
+                raise PublishConflict(f"{target} was published by another writer") from error
+            raise
 
     # -- writing -------------------------------------------------------------------------
     def write(self, df: DataFrame, folder: str, table: str, name: str | None = None) -> str:
         path = f"{self.root}/runs/{folder}/{name or table}"
-        df.select(*SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(path)
+        df.select(*self.schemas[table].fieldNames()).write.mode("overwrite").parquet(path)
         return path
 
     def write_blocks(self, df: DataFrame, folder: str, table: str, block_col: str) -> dict[int, str]:
         """Write ``df`` split by ``block_col``; returns block -> folder of that block."""
         path = f"{self.root}/runs/{folder}/{table}"
-        cols = SCHEMAS[table].fieldNames()
+        cols = self.schemas[table].fieldNames()
         df.select(*cols, block_col).write.mode("overwrite").partitionBy(block_col).parquet(path)
         blocks = self.spark.read.parquet(path).select(block_col).distinct().collect()
         return {int(r[0]): f"{path}/{block_col}={int(r[0])}" for r in blocks}
@@ -193,6 +216,35 @@ def start_run(runs: DataFrame, now: dt.datetime, stale_hours: int = STALE_RUN_HO
     )
 
 
+def begin_run(wh: Warehouse, run_id: int, now: dt.datetime, attempts: int = 5) -> Warehouse:
+    """Publish ``run_id`` as Running, so that others are refused; returns the state that holds it.
+
+    When another writer publishes first, the new state is checked again.
+    """
+    for _ in range(attempts):
+        runs = start_run(wh.read("load_run"), now)
+        running = _run_row(wh.spark, run_id=run_id, status="Running", started_at=now)
+        path = wh.write(runs.filter(F.col("run_id") != run_id).unionByName(running), f"r{run_id}-{uuid.uuid4().hex[:8]}-start", "load_run")
+        try:
+            wh.publish(replace_entries(wh.entries(), "load_run", [path]))
+            return wh
+        except PublishConflict:
+            wh = Warehouse(wh.spark, wh.root, wh.schemas)
+    raise RunRefused("Other writers kept publishing while the load tried to start.")
+
+
+def fail_run(wh: Warehouse, row: DataFrame, run_id: int, folder: str, attempts: int = 5) -> None:
+    """Close a run as Failed on top of whatever is current; all other tables stay as they are."""
+    for attempt in range(attempts):
+        now = Warehouse(wh.spark, wh.root, wh.schemas)
+        runs = now.read("load_run").filter(F.col("run_id") != run_id).unionByName(row)
+        path = now.write(runs, f"{folder}-failed{attempt}", "load_run")
+        try:
+            return now.publish(replace_entries(now.entries(), "load_run", [path]))
+        except PublishConflict:
+            continue
+
+
 def _run_row(spark: SparkSession, **values) -> DataFrame:
     schema = SCHEMAS["load_run"]
     return spark.createDataFrame([tuple(values.get(f) for f in schema.fieldNames())], schema)
@@ -275,9 +327,9 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
     """
     configure(spark)
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    wh = Warehouse(spark, wh_root)
+    wh = begin_run(Warehouse(spark, wh_root), run_id, now)
     t = Tables(spark, base_dir)
-    runs = start_run(wh.read("load_run"), now)
+    runs = wh.read("load_run")
     mark_row = wh.read("watermark").filter(F.col("name") == "MRJ.visit_no").select("value").first()
     old_mark = None if mark_row is None else mark_row[0]
     from_visit_no = 0 if old_mark is None or full_reload else max(0, int(old_mark) - int(lookback))
@@ -393,15 +445,11 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         wh.publish(new_entries)
         classified.unpersist()
         return LoadResult(run_id, "Succeeded", from_visit_no, new_mark, counters)
-    except RunRefused:
-        raise
     except Exception as exc:  # close the run as Failed; the published tables stay as they were
         fail_row = _run_row(spark, run_id=run_id, status="Failed", started_at=now,
                             ended_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
                             from_visit_no=from_visit_no, message=str(exc)[:4000])
-        failed_runs = runs.filter(F.col("run_id") != run_id).unionByName(fail_row)
-        path = wh.write(failed_runs, folder + "-failed", "load_run")
-        wh.publish(replace_entries(entries, "load_run", [path]))
+        fail_run(wh, fail_row, run_id, folder)
         raise
 
 
