@@ -182,12 +182,16 @@ def flag_results_of(inputs: DataFrame, matched: DataFrame, ranges: DataFrame, mo
     )
 
 
-def flag_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = _tables(spark, base_dir)
+def flagged_results(t: Tables) -> DataFrame:
+    """The flag, range and range text of every numeric result."""
     inputs = range_inputs(t)
     return flag_results_of(inputs, reference_range_for(inputs, t.reference_ranges), t.reference_ranges)
 
 
+def flag_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flagged_results(_tables(spark, base_dir))
+
+
 def expand_panels(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _tables(spark, base_dir)
     return expand_items(t.requisition_items, catalog(t)).select(
