@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labwise.session import stored
 
 # Fixed, so that keys don't depend on a session's settings.
 KEY_BUCKETS = 1024
@@ -39,6 +40,25 @@ def assign_dense_keys(df: DataFrame, order_cols: list[str], key_col: str, start:
     return keyed.withColumn(key_col, (F.lit(int(start)) + F.col("_ko") + F.col("_kr")).cast("long")).drop("_kb", "_kr", "_ko")
 
 
+def number_in_order(df: DataFrame, order: list, key_col: str, purpose: str = "numbered") -> DataFrame:
+    """Add ``key_col`` = 1 .. n in the order of the columns ``order``, which must identify a row.
+
+    The rows are dealt into ranges and written, so that every task numbers one range and
+    a range keeps its rows when a task is repeated; the counts of the ranges before it are added.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored(df.repartitionByRange(tasks, *order).withColumn("_range", F.spark_partition_id()), purpose)
+    counts = ranged.groupBy("_range").agg(F.count("*").alias("_n")).collect()
+    starts, total = [], 0
+    for r in sorted(counts):
+        starts.append((r["_range"], total))
+        total += r["_n"]
+    before = df.sparkSession.createDataFrame(starts, "_range int, _before long")
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn(key_col, within).join(F.broadcast(before), "_range").withColumn(
+        key_col, (F.col(key_col) + F.col("_before")).cast("int")).drop("_range", "_before")
+
+
 def with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame to every row (broadcast equi-join on a constant)."""
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalar.withColumn("_one", F.lit(1))), "_one").drop("_one")

@@ -19,6 +19,7 @@ from labwise.functions.identity import hcn_normalize
 from labwise.functions.calendar import utc_instant
 from labwise.operators.graph import connected_components, resolve_chains
 from labwise.operators.joins import bounded_broadcast
+from labwise.operators.keys import number_in_order
 from labwise.plans.governance import latest_versions
 from labwise.session import checkpoint_root, configure
 from labwise.sources.bundles import identifier_value, of_type, parse_bundles as parse_raw
@@ -238,9 +239,8 @@ def match_practitioners_of(orders: DataFrame) -> DataFrame:
     registered = grouped.groupBy("component").applyInPandas(
         lambda pdf: _register_practitioners(pdf), "bundle_id long, creator long, created boolean")
     creators = registered.filter("created").join(p.select("bundle_id", "received_at"), "bundle_id")
-    numbered = creators.select(
-        F.col("bundle_id").alias("creator"),
-        F.row_number().over(Window.orderBy("received_at", "bundle_id")).cast("int").alias("practitioner_no"))
+    numbered = number_in_order(creators.select("received_at", "bundle_id"), ["received_at", "bundle_id"], "practitioner_no")
+    numbered = numbered.select(F.col("bundle_id").alias("creator"), "practitioner_no")
     return registered.join(numbered, "creator").select("bundle_id", "practitioner_no", "created")
 
 
@@ -465,8 +465,8 @@ def waiting_orders_of(intake: Intake, tests: DataFrame) -> DataFrame:
     recv = intake.orders.select("bundle_id", "received_at")
     j = rows.join(recv, "bundle_id").join(tests_per, "bundle_id", "left")
     order = [F.when(F.col("priority") == "Stat", 0).otherwise(1), F.col("received_at"), F.col("bundle_id")]
-    return j.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "clinic", "requisition", "priority",
+    return number_in_order(j, order, "rank").select(
+        "rank", "clinic", "requisition", "priority",
         "received_at", "label", F.coalesce(F.col("_t.name_en"), F.array().cast("array<string>")).alias("tests"),
         "bundle_id", "mrn")
 
