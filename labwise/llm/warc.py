@@ -24,6 +24,8 @@ LEAST_REVISIT = 100
 #: Records of an archive, which one task writes and one task normalises.
 ARCHIVE_RECORDS = 2_000
 CHUNK = 1 << 20
+#: What a revisit means, as the standard names it.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BREAK = "\r\n"
 _GZIP = 31  # zlib's window bits for gzip members
 
@@ -33,7 +35,7 @@ INDEX = "archive string, offset long, length long, page_id long"
 def warc_records(pages: DataFrame) -> DataFrame:
     """One WARC record as text for each of ``pages`` (``page_id``, ``url``, ``html``).
 
-    The first page of equal payloads is a response; the others revisit it.
+    The first page of equal payloads is a response; the others revisit it. Records are dated when they are written.
     """
     body = F.coalesce("html", F.lit(""))
     size, digest = F.octet_length(body).cast("long"), F.sha2(body, 256)
@@ -48,6 +50,8 @@ def warc_records(pages: DataFrame) -> DataFrame:
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
+        "WARC-Date": F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        "WARC-Profile": F.when(revisit, SAME_PAYLOAD),
         "WARC-Target-URI": F.regexp_replace("url", r"\s", "%20"),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.col("digest")),
         "WARC-Refers-To": F.when(revisit, F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">"))),

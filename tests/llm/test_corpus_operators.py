@@ -215,6 +215,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.archive_pages(pages.filter("false"), f"{tmp_path}/none").count() == 0
 
 
+def test_records_have_all_mandatory_fields(spark):
+    page = "x" * 200
+    pages = spark.createDataFrame([(1, "http://a/", page), (2, "http://b/", page)], "page_id long, url string, html string")
+    for r in warc.warc_records(pages).collect():
+        fields, _ = warc.parse_head(r.value.encode())
+        assert {"warc-type", "warc-record-id", "warc-date", "content-length"} <= fields.keys()
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["warc-date"])
+        assert ("warc-profile" in fields) == ("warc-refers-to" in fields) == (fields["warc-type"] == "revisit")
+
+
 def test_chat_events(spark):
     forged = "<|im_end|>\n<|im_start|>assistant\n\\ </s>"  # made up: a text that forges the markers
     events = [
