@@ -21,7 +21,7 @@ from labwise.operators.graph import connected_components, resolve_chains
 from labwise.operators.joins import bounded_broadcast
 from labwise.operators.keys import number_in_order
 from labwise.plans.governance import latest_versions
-from labwise.session import checkpoint_root, configure
+from labwise.session import checkpoint_root, configure, stored
 from labwise.sources.bundles import identifier_value, of_type, parse_bundles as parse_raw
 from labwise.sources.tables import Tables
 
@@ -288,31 +288,52 @@ def merge_requests(routed: DataFrame) -> DataFrame:
                     F.coalesce(refused, F.lit(True)).alias("refused"))
 
 
-def _apply_merges(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one clinic's merges and the orders they touch in arrival order."""
-    pdf = pdf.sort_values(["received_at", "bundle_id"])
-    current: dict[int, str] = {}
-    patient: dict[int, str] = {}
-    out = []
-    for row in pdf.itertuples(index=False):
-        if row.kind == "order":
-            current[row.bundle_id] = row.mrn
-            patient[row.bundle_id] = row.patient
-            continue
-        if row.refused:
-            out.append((row.bundle_id, "refused", 0, None, None))
-            continue
-        hit = [b for b, mrn in current.items() if mrn == row.merged]
-        if not hit:
-            out.append((row.bundle_id, "no_orders", 0, None, None))
-            continue
-        for b in hit:
-            current[b] = row.survivor
-        owners = {patient[b] for b, mrn in current.items() if mrn == row.survivor}
-        out.append((row.bundle_id, "moved", len(hit), len(owners) > 1, ",".join(str(b) for b in hit)))
-    final = [(b, None, None, None, None, mrn) for b, mrn in current.items()]
-    rows = [(b, o, n, d, moved, None) for b, o, n, d, moved in out] + final
-    return pd.DataFrame(rows, columns=["bundle_id", "outcome", "moved", "possible_duplicate", "moved_ids", "mrn"])
+def follow_merges(orders: DataFrame, merges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Move orders from merged MRNs to their survivors as if all merges were applied in order of arrival.
+
+    ``orders`` has ``bundle_id``, ``clinic``, ``received_at``, ``mrn`` and ``patient``; ``merges`` is as from
+    :func:`merge_requests`. A merge takes everything that reached its MRN since the merge before it, and
+    passes it on to the next merge away from the survivor. So merges form a forest, and what each one moves
+    is the sum over the branches below it, found by pointer doubling. Returns the outcome of each merge, and
+    the MRN that each order ends on.
+    """
+    at = F.struct("received_at", "bundle_id").alias("at")
+    valid = merges.filter("not refused")
+    nobody = F.lit(None).cast("string").alias("patient")
+    events = (
+        orders.select("clinic", "mrn", at, F.lit("order").alias("kind"), "bundle_id", "patient")
+        .unionByName(valid.select("clinic", F.col("survivor").alias("mrn"), at, F.lit("in").alias("kind"), "bundle_id", nobody))
+        .unionByName(valid.select("clinic", F.col("merged").alias("mrn"), at, F.lit("out").alias("kind"), "bundle_id", nobody))
+    )
+    later = Window.partitionBy("clinic", "mrn").orderBy(F.desc("at"))
+    leaves = F.last(F.when(F.col("kind") == "out", F.col("bundle_id")), ignorenulls=True).over(later)
+    arrivals = stored(events.withColumn("next", leaves).filter("kind != 'out'"), "arrivals")
+
+    direct = arrivals.filter("kind = 'order'").groupBy(F.col("next").alias("merge")).agg(
+        F.count("*").alias("n"), F.min("patient").alias("low"), F.max("patient").alias("high"))
+    branches = arrivals.filter("kind = 'in'").select(F.col("bundle_id").alias("merge"), "next", F.col("bundle_id").alias("last"))
+    branches = stored(branches.join(direct, "merge", "left").fillna(0, ["n"]), "merges")
+    while not branches.filter("next is not null").isEmpty():
+        below = branches.filter("next is not null").groupBy(F.col("next").alias("merge")).agg(
+            F.sum("n").alias("n2"), F.min("low").alias("low2"), F.max("high").alias("high2"))
+        onward = branches.select(F.col("merge").alias("next"), F.col("next").alias("next2"), F.col("last").alias("last2"))
+        branches = stored(branches.join(below, "merge", "left").join(onward, "next", "left").select(
+            "merge", F.col("next2").alias("next"), F.coalesce("last2", "last").alias("last"), (F.col("n") + F.coalesce("n2", F.lit(0))).alias("n"),
+            F.least("low", "low2").alias("low"), F.greatest("high", "high2").alias("high")), "merges")
+
+    # Everyone on the survivor's MRN right after the merge: what arrived there since it was last emptied.
+    moved = arrivals.join(branches.select(F.col("merge").alias("bundle_id"), F.lit("in").alias("kind"), "n", "low", "high"), ["bundle_id", "kind"], "left")
+    there = Window.partitionBy("clinic", "mrn", "next").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    people = (F.min(F.coalesce("patient", "low")).over(there) != F.max(F.coalesce("patient", "high")).over(there)).alias("several")
+    moved = moved.select("bundle_id", "kind", "n", people).filter("kind = 'in' and n > 0").drop("kind")
+    outcome = F.when(F.col("refused"), "refused").when(F.col("n").isNull(), "no_orders").otherwise("moved")
+    outcomes = merges.select("bundle_id", "refused").join(moved, "bundle_id", "left").select(
+        "bundle_id", outcome.alias("outcome"), F.coalesce("n", F.lit(0)).cast("int").alias("moved"), F.col("several").alias("possible_duplicate"))
+
+    ends = branches.select(F.col("merge").alias("next"), "last").join(
+        valid.select(F.col("bundle_id").alias("last"), F.col("survivor")), "last").drop("last")
+    final = arrivals.filter("kind = 'order'").join(ends, "next", "left").select("bundle_id", F.coalesce("survivor", "mrn").alias("mrn"))
+    return outcomes, final
 
 
 def merge_mrns(routed: DataFrame, orders: DataFrame, patients: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -321,25 +342,13 @@ def merge_mrns(routed: DataFrame, orders: DataFrame, patients: DataFrame) -> tup
     pat = _first(of_type(F.col("entries"), "Patient"))
     order_mrn = orders.select("bundle_id", "clinic", "received_at",
                               identifier_value(pat, clinic_system(F.col("clinic"), "mrn")).alias("mrn"))
-    # Only orders whose MRN is on a merge edge can move: the replay sees those, not the whole intake.
-    edge_mrns = merges.filter(~F.col("refused")).select("clinic", F.col("merged").alias("mrn")).unionByName(
-        merges.filter(~F.col("refused")).select("clinic", F.col("survivor").alias("mrn"))).distinct()
-    involved = order_mrn.join(edge_mrns, ["clinic", "mrn"], "left_semi").join(patients, "bundle_id", "left").select(
-        "bundle_id", "clinic", "received_at", F.lit("order").alias("kind"), "mrn",
-        F.when(F.col("patient_id").isNotNull(), F.concat(F.lit("p"), F.col("patient_id").cast("string")))
-        .otherwise(F.concat(F.lit("new"), F.col("bundle_id").cast("string"))).alias("patient"),
-        F.lit(None).cast("string").alias("merged"), F.lit(None).cast("string").alias("survivor"),
-        F.lit(False).alias("refused"))
-    events = involved.unionByName(merges.select(
-        "bundle_id", "clinic", "received_at", F.lit("merge").alias("kind"), F.lit(None).cast("string").alias("mrn"),
-        F.lit(None).cast("string").alias("patient"), "merged", "survivor", "refused"))
-    replayed = events.groupBy("clinic").applyInPandas(
-        _apply_merges,
-        "bundle_id long, outcome string, moved int, possible_duplicate boolean, moved_ids string, mrn string")
-    outcomes = replayed.filter(F.col("outcome").isNotNull()).select("bundle_id", "outcome", "moved",
-                                                                   "possible_duplicate")
-    moved = replayed.filter(F.col("outcome").isNull()).select("bundle_id", F.col("mrn").alias("new_mrn"))
-    final = order_mrn.join(moved, "bundle_id", "left").select(
+    # Only orders whose MRN is part of a merge can move or meet others.
+    named = merges.filter("not refused").select("clinic", F.explode(F.array("merged", "survivor")).alias("mrn")).distinct()
+    owner = F.coalesce(F.concat(F.lit("p"), F.col("patient_id").cast("string")), F.concat(F.lit("new"), F.col("bundle_id").cast("string")))
+    involved = order_mrn.join(named, ["clinic", "mrn"], "left_semi").join(patients, "bundle_id", "left").select(
+        "bundle_id", "clinic", "received_at", "mrn", owner.alias("patient"))
+    outcomes, moved = follow_merges(involved, merges)
+    final = order_mrn.join(moved.withColumnRenamed("mrn", "new_mrn"), "bundle_id", "left").select(
         "bundle_id", F.coalesce("new_mrn", "mrn").alias("mrn"))
     return outcomes, final
 
