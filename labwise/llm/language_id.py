@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labwise.operators.joins import bounded_broadcast
+from labwise.session import stored
+
 #: Longest context in bytes; a context and the byte after it fit in 32 bits.
 ORDER = 3
 #: About as many documents of each language, drawn by a hash of their id, fit the counts.
@@ -80,8 +83,9 @@ class ContextTrees:
 
 def context_counts(docs: DataFrame, fit_docs: int) -> DataFrame:
     """How often each byte follows each context in the documents of each language."""
-    share = docs.groupBy("lang").agg((F.lit(float(fit_docs)) / F.count("*")).alias("share"))
-    drawn = docs.join(share, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    share = stored(docs.groupBy("lang").agg((F.lit(float(fit_docs)) / F.count("*")).alias("share")), "languages")
+    # Languages are few, so the texts stay where they are instead of meeting by language.
+    drawn = docs.join(bounded_broadcast(share), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,7 +103,7 @@ def identify_languages(docs: DataFrame, training: DataFrame, fit_docs: int = FIT
     ``training`` has ``doc_id``, ``text`` and ``lang``; rows without a text or a language teach nothing.
     Texts that are null or have no letter are ``und`` with score 0, and so is every text if
     nothing was learnt. Other columns are ignored; an empty table gives an empty result.
-    Returns ``doc_id``, ``lang_pred`` and ``score``, the share of the likelihood of all languages.
+    Repeated rows get equal results. Returns ``doc_id``, ``lang_pred`` and ``score``, the share of the likelihood of all languages.
     """
     known = training.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     counts = context_counts(known, fit_docs).toPandas()
