@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from labwise.functions.calendar import utc_instant
 from labwise.functions.identity import email_ok, hcn_normalize, hcn_valid, hcn_version_valid, mask_email
 from labwise.operators.intervals import interval_join_latest
+from labwise.operators.neighbours import closest, in_ranges
 from labwise.session import configure
 from labwise.sources.bundles import json_value_ok
 from labwise.sources.tables import Tables
@@ -191,9 +193,11 @@ def mask_emails(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def history_intervals(df: DataFrame, key: list[str], ts: str) -> DataFrame:
     """SCD2: each version valid from its time until the next version of the same key (open for the latest)."""
-    w = Window.partitionBy(*key).orderBy(ts)
-    return df.withColumn("valid_from", F.col(ts)).withColumn("valid_to", F.lead(ts).over(w)).withColumn(
-        "is_current", F.col("valid_to").isNull())
+    order = [*key, ts]
+    following = closest(in_ranges(df, order, "history"), order, F.struct(*order), "_next", after=True)
+    same = reduce(lambda a, b: a & b, [F.col(f"_next.{k}").eqNullSafe(F.col(k)) for k in key])
+    return following.withColumn("valid_from", F.col(ts)).withColumn("valid_to", F.when(same, F.col(f"_next.{ts}"))).withColumn(
+        "is_current", F.col("valid_to").isNull()).drop("_next", "_range")
 
 
 def patient_history_intervals(spark: SparkSession, base_dir: str) -> DataFrame:

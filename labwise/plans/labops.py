@@ -11,6 +11,7 @@ from labwise.functions.calendar import local_date, utc_date, utc_instant
 from labwise.functions.flags import abnormal_flag, format_3dp, range_text
 from labwise.functions.identity import accession_no, invoice_reference, record_no
 from labwise.operators.joins import bounded_broadcast
+from labwise.operators.neighbours import closest, in_ranges
 from labwise.session import configure
 from labwise.sources.tables import Tables
 
@@ -48,15 +49,21 @@ def patient_at(requisitions: DataFrame, versions: DataFrame, ts_col: str = "crea
 
     ``requisitions`` needs ``requisition_id``, ``patient_id`` and ``ts_col``.
     """
-    v = versions.dropDuplicates(["patient_id", "version_at"])
-    vcols = [c for c in v.columns if c != "patient_id"]
-    pairs = requisitions.select("requisition_id", "patient_id", ts_col).join(v, "patient_id", "left")
-    best = pairs.groupBy("requisition_id").agg(
-        F.max_by(F.struct(*vcols), F.when(F.col("version_at") <= F.col(ts_col), F.col("version_at"))).alias("at"),
-        F.min_by(F.struct(*vcols), F.col("version_at")).alias("first"),
-    )
-    chosen = F.when(F.col("at").isNotNull() & F.col("at.version_at").isNotNull(), F.col("at")).otherwise(F.col("first"))
-    return best.select("requisition_id", chosen.alias("pv"))
+    v = versions.filter("patient_id is not null and version_at is not null").dropDuplicates(["patient_id", "version_at"])
+    version = F.struct(*[c for c in v.columns if c != "patient_id"])
+    events = v.select("patient_id", F.col("version_at").alias("at"), F.lit(None).cast("long").alias("requisition_id"),
+                      version.alias("version")).unionByName(
+        requisitions.select("patient_id", F.col(ts_col).alias("at"), "requisition_id"), allowMissingColumns=True)
+    # A version sorts before the requests of its own instant, as they have an id.
+    order = ["patient_id", "at", "requisition_id"]
+    known = F.when(F.col("version").isNotNull(), F.struct("patient_id", "version"))
+    found = closest(in_ranges(events, order, "patient-versions"), order, known, "before")
+    requests = found.filter("requisition_id is not null")
+    early = requests.filter("not coalesce(before.patient_id = patient_id, false)")
+    first = v.join(early.select("patient_id").distinct(), "patient_id", "left_semi").groupBy("patient_id").agg(
+        F.min_by(version, "version_at").alias("first"))
+    at = requests.filter("before.patient_id = patient_id").select("requisition_id", F.col("before.version").alias("pv"))
+    return at.unionByName(early.join(first, "patient_id", "left").select("requisition_id", F.col("first").alias("pv")))
 
 
 def requisitions(items: DataFrame) -> DataFrame:

@@ -361,6 +361,29 @@ def merge_chains(routed: DataFrame) -> DataFrame:
         "clinic", F.col("merged").alias("merged_mrn"), "final_mrn", "hops")
 
 
+def bundle_links(routed: DataFrame) -> DataFrame:
+    """What each bundle shares with others of its clinic: ``key``, and whether it ``decides`` about them.
+
+    Bundles of the same requisition decide which one is accepted, cancels decide about the requests
+    they name, and merges about all orders of their two record numbers. Two orders of one patient
+    only share a number and leave each other alone.
+    """
+    clinic, e = F.col("clinic"), F.col("entries")
+    mrn = identifier_value(_first(of_type(e, "Patient")), clinic_system(clinic, "mrn"))
+    asked = F.transform(of_type(e, "ServiceRequest"), lambda r: _first(r["identifier"])["value"])
+    named = F.transform(e, lambda r: identifier_value(r, clinic_system(clinic, "service-request")))
+
+    def keys(kind: str, values: Column, decides: bool) -> Column:
+        return F.transform(values, lambda v: F.struct(F.concat(F.lit(kind), v).alias("key"), F.lit(decides).alias("decides")))
+
+    of_order = F.concat(keys("requisition:", F.array("requisition"), True), keys("request:", asked, False), keys("mrn:", F.array(mrn), False))
+    orders = routed.filter("route = 'order'").select("bundle_id", "clinic", F.explode(of_order).alias("k"))
+    cancels = routed.filter("route = 'cancel'").select("bundle_id", "clinic", F.explode(keys("request:", named, True)).alias("k"))
+    merges = merge_requests(routed).filter("not refused").select(
+        "bundle_id", "clinic", F.explode(keys("mrn:", F.array("merged", "survivor"), True)).alias("k"))
+    return orders.unionByName(cancels).unionByName(merges).select("bundle_id", "clinic", "k.*").filter("key is not null").distinct()
+
+
 # ---- the intake job ----------------------------------------------------------------------------
 
 class Intake:

@@ -126,10 +126,12 @@ class Warehouse:
                 self._entries = [(r.table, r.part, r.path) for r in rows]
         return self._entries
 
-    def paths(self, table: str, min_part: int | None = None, max_part: int | None = None) -> list[str]:
+    def paths(self, table: str, min_part: int | None = None, max_part: int | None = None,
+              parts: set[int] | None = None) -> list[str]:
+        """Folders of ``table``, or only those of its blocks in a range or in ``parts``."""
         out = []
         for t, part, path in self.entries():
-            if t != table:
+            if t != table or (parts is not None and part is not None and part not in parts):
                 continue
             if part is not None and ((min_part is not None and part < min_part)
                                      or (max_part is not None and part >= max_part)):
@@ -173,19 +175,24 @@ class Warehouse:
         return path
 
     def write_blocks(self, df: DataFrame, folder: str, table: str, block_col: str) -> dict[int, str]:
-        """Write ``df`` split by ``block_col``; returns block -> folder of that block."""
+        """Write ``df`` split by ``block_col``; returns block -> folder of that block.
+
+        Spark gathers small blocks in one task and splits large ones, so a block gets no file from every task.
+        """
         path = f"{self.root}/runs/{folder}/{table}"
         cols = self.schemas[table].fieldNames()
-        df.select(*cols, block_col).write.mode("overwrite").partitionBy(block_col).parquet(path)
+        df.select(*cols, block_col).hint("rebalance", block_col).write.mode("overwrite").partitionBy(block_col).parquet(path)
         blocks = self.spark.read.parquet(path).select(block_col).distinct().collect()
         return {int(r[0]): f"{path}/{block_col}={int(r[0])}" for r in blocks}
 
 
-def replace_entries(entries, table: str, paths: list[str] | dict[int, str], keep_parts_below: int | None = None):
-    """Entries with ``table`` replaced (or, for blocks, only the blocks from ``keep_parts_below`` up)."""
+def replace_entries(entries, table: str, paths: list[str] | dict[int, str], keep_parts_below: int | None = None,
+                    parts: set[int] | None = None):
+    """Entries with ``table`` replaced (or, for blocks, only those from ``keep_parts_below`` up or those in ``parts``)."""
     out = []
     for t, part, path in entries:
-        if t == table and (keep_parts_below is None or part is None or part >= keep_parts_below):
+        kept = part is not None and ((keep_parts_below is not None and part < keep_parts_below) or (parts is not None and part not in parts))
+        if t == table and not kept:
             continue
         out.append((t, part, path))
     if isinstance(paths, dict):
@@ -402,7 +409,7 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
             F.count(F.when(F.col("action") == UPDATE, 1)).alias("updated"),
         )
         blocks = wh.write_blocks(
-            observed.withColumn("visit_block", (F.col("visit_no") / F.lit(fact_block)).cast("long")),
+            in_blocks(observed, fact_block),
             folder, "fact_lab_result", "visit_block",
         )
         merge_counts = obs.get
@@ -558,8 +565,31 @@ def distinct_issues(rejects: DataFrame) -> DataFrame:
 # Replication to a second store
 # ----------------------------------------------------------------------------------------
 
-def copy_warehouse(spark: SparkSession, src_root: str, dst_root: str) -> DataFrame:
-    """Copy facts changed by runs after the copy mark, merge dimensions, replace logs; returns the copy-run row."""
+def in_blocks(facts: DataFrame, fact_block: int = FACT_BLOCK) -> DataFrame:
+    return facts.withColumn("visit_block", (F.col("visit_no") / F.lit(fact_block)).cast("long"))
+
+
+def differing_blocks(src: Warehouse, dst: Warehouse, fact_block: int = FACT_BLOCK) -> DataFrame:
+    """Blocks of facts that two stores hold differently, with the rows of each: ``visit_block``, ``rows``, ``copied_rows``.
+
+    Each store sends one count and one checksum per block; no fact leaves its task.
+    """
+    def sums(wh: Warehouse, rows: str, check: str) -> DataFrame:
+        facts = wh.read("fact_lab_result")
+        # Summed as a decimal: a sum of longs would overflow.
+        return in_blocks(facts, fact_block).groupBy("visit_block").agg(
+            F.count("*").alias(rows), F.sum(F.xxhash64(*facts.columns).cast("decimal(20,0)")).alias(check))
+
+    both = sums(src, "rows", "_a").join(sums(dst, "copied_rows", "_b"), "visit_block", "full_outer")
+    return both.filter("_a is distinct from _b or rows is distinct from copied_rows").select(
+        "visit_block", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("copied_rows", F.lit(0)).alias("copied_rows"))
+
+
+def copy_warehouse(spark: SparkSession, src_root: str, dst_root: str, fact_block: int = FACT_BLOCK) -> DataFrame:
+    """Copy facts changed by runs after the copy mark, merge dimensions, replace logs; returns the copy-run row.
+
+    Only the blocks of facts that hold a changed one are read and written again in the target.
+    """
     configure(spark)
     src, dst = Warehouse(spark, src_root), Warehouse(spark, dst_root)
     hi_row = src.read("load_run").filter(F.col("status") == "Succeeded").agg(
@@ -578,13 +608,16 @@ def copy_warehouse(spark: SparkSession, src_root: str, dst_root: str) -> DataFra
     dates = old_dates.unionByName(src.read("dim_date").join(old_dates.select("date_key"), "date_key", "left_anti"))
     patients = upsert(dst.read("dim_patient"), src.read("dim_patient"), ["patient_key"],
                       changed=lambda t, s: t("sex") != s("sex")).drop("action")
-    merged = upsert(dst.read("fact_lab_result"), staged, ["result_key"],
-                    changed=lambda t, s: F.lit(True))
-    obs = Observation("copy")
-    merged = merged.observe(obs, F.count(F.when(F.col("action") == INSERT, 1)).alias("inserted"),
-                            F.count(F.when(F.col("action") == UPDATE, 1)).alias("updated"))
-    fact_path = dst.write(merged.drop("action"), folder, "fact_lab_result", "fact_lab_result_merged")
-    counts = obs.get
+    touched = {r.visit_block for r in in_blocks(staged, fact_block).select("visit_block").distinct().collect()}
+    blocks, counts = {}, {}
+    if touched:
+        merged = upsert(dst.read("fact_lab_result", parts=touched), staged, ["result_key"],
+                        changed=lambda t, s: F.lit(True))
+        obs = Observation("copy")
+        merged = merged.observe(obs, F.count(F.when(F.col("action") == INSERT, 1)).alias("inserted"),
+                                F.count(F.when(F.col("action") == UPDATE, 1)).alias("updated"))
+        blocks = dst.write_blocks(in_blocks(merged.drop("action"), fact_block), f"{folder}-merged", "fact_lab_result", "visit_block")
+        counts = obs.get
     copies = dst.read("copy_run")
     copy_id = int(copies.agg(F.coalesce(F.max("copy_id"), F.lit(0))).first()[0]) + 1
     row = spark.createDataFrame([(copy_id, lo, hi, facts_staged, int(counts.get("inserted", 0)),
@@ -604,7 +637,8 @@ def copy_warehouse(spark: SparkSession, src_root: str, dst_root: str) -> DataFra
     }
     for table, path in written.items():
         entries = replace_entries(entries, table, [path])
-    entries = replace_entries(entries, "fact_lab_result", [fact_path])
+    if touched:
+        entries = replace_entries(entries, "fact_lab_result", blocks, parts=touched)
     dst.publish(entries)
     return row.select("from_run", "to_run", "facts_staged", "facts_inserted", "facts_updated")
 
