@@ -37,7 +37,10 @@ STRETCH = 1 << 20
 #: Entries that occur more often are spread over many tasks; so many take some 30 MB in one.
 FREQUENT = 10_000
 
-PARTS = "entry long, doc_id long, start long, windows long, bytes binary"
+PLACES = "doc_id long, version long, start long, windows long"
+PARTS = f"entry long, {PLACES}, bytes binary"
+#: Stands for a missing id, so that documents without one come last.
+NO_ID = (1 << 63) - 1
 
 
 @lru_cache(maxsize=1)
@@ -112,10 +115,17 @@ def entry_counts(docs: DataFrame) -> DataFrame:
 
 
 def _later(window: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Whether the same window stands earlier: in a smaller document, or before it in the same."""
+    """Whether the same window stands earlier: in a smaller document, or before it in the same.
+
+    The same place of a repeated row isn't earlier.
+    """
     order = np.lexsort((start, doc, window))
-    later = np.zeros(len(window), bool)
-    later[order[1:]] = window[order[1:]] == window[order[:-1]]
+    window, doc, start = window[order], doc[order], start[order]
+    first = np.arange(len(order))
+    first[1:][window[1:] == window[:-1]] = 0
+    first = np.maximum.accumulate(first)
+    later = np.empty(len(order), bool)
+    later[order] = (doc != doc[first]) | (start != start[first])
     return later
 
 
@@ -128,14 +138,15 @@ def _runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(([0], cut)), np.concatenate((cut, [len(columns[0])]))
 
 
-def _compare_block(texts: list[tuple[int, bytes]], table: np.ndarray, frequent: np.ndarray) -> pd.DataFrame:
+def _compare_block(texts: dict[tuple[int, int], bytes], table: np.ndarray, frequent: np.ndarray) -> pd.DataFrame:
     """Windows of a block of texts: those repeated within it, and the first ones with their bytes.
 
     A first window of a ``frequent`` entry has its own hash as entry and no bytes. What is
-    repeated needs no partner any more and is filed under its document.
+    repeated needs no partner any more and is filed under its document. ``texts`` are found by
+    document and version.
     """
-    found = []
-    for k, (_, data) in enumerate(texts):
+    found, texts_in_order = [], list(texts.values())
+    for k, data in enumerate(texts_in_order):
         for at, part in stretches(data):
             sums = _hashes(part)
             entry = entries(sums)[0]
@@ -143,36 +154,42 @@ def _compare_block(texts: list[tuple[int, bytes]], table: np.ndarray, frequent:
             if len(place):
                 found.append((entry[place], _strings(sums, WINDOW, place), np.full(len(place), k), place + at))
     if not found:
-        return pd.DataFrame({"entry": [], "doc_id": [], "start": [], "windows": [], "bytes": []})
+        return pd.DataFrame({"entry": [], "doc_id": [], "version": [], "start": [], "windows": [], "bytes": []})
     entry, window, doc, start = (np.concatenate(c) for c in zip(*found))
-    ids = np.array([d for d, _ in texts], np.int64)
+    ids, versions = np.array(list(texts), np.int64).T
     later = _later(window, ids[doc], start)
     alone = ~later & passes(frequent, entry.view(np.int64))
     entry = np.where(later, ids[doc].view(np.uint64), np.where(alone, window, entry))
     low, high = _runs(doc, later, alone, start - np.arange(len(start)), entry)
     first, size = start[low], high - low
-    cut = [None if later[i] else b"" if alone[i] else texts[doc[i]][1][s : s + n - 1 + WINDOW] for i, s, n in zip(low, first, size)]
-    return pd.DataFrame({"entry": entry[low].view(np.int64), "doc_id": ids[doc[low]], "start": first, "windows": size, "bytes": cut})
+    cut = [None if later[i] else b"" if alone[i] else texts_in_order[doc[i]][s : s + n - 1 + WINDOW] for i, s, n in zip(low, first, size)]
+    return pd.DataFrame({"entry": entry[low].view(np.int64), "doc_id": ids[doc[low]], "version": versions[doc[low]],
+                         "start": first, "windows": size, "bytes": cut})
 
 
 def _compare_entries(rows: pd.DataFrame) -> pd.DataFrame:
     """The windows that stand earlier, among all windows of some entries."""
     known = rows["bytes"].isna().to_numpy()
-    done, rows = rows[known], rows[~known]
+    done, rows = rows.loc[known, ["doc_id", "version", "start", "windows"]], rows[~known]
     if not len(rows):
-        return done[["doc_id", "start", "windows"]]
+        return done
     size = rows["windows"].to_numpy()
     entry = rows["entry"].to_numpy(np.int64).view(np.uint64)
     hashed = [_strings(_hashes(np.frombuffer(b, np.uint8)), WINDOW) if b else entry[k : k + 1] for k, b in enumerate(rows["bytes"])]
     doc, offset = np.repeat(rows["doc_id"].to_numpy(), size), np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     start = np.repeat(rows["start"].to_numpy(), size) + offset
     later = _later(np.concatenate(hashed), doc, start)
-    doc, start = doc[later], start[later]
+    doc, version, start = doc[later], np.repeat(rows["version"].to_numpy(), size)[later], start[later]
     if not len(doc):
-        return done[["doc_id", "start", "windows"]]
-    low, high = _runs(doc, start - np.arange(len(start)))
-    more = pd.DataFrame({"doc_id": doc[low], "start": start[low], "windows": high - low})
-    return pd.concat((done[["doc_id", "start", "windows"]], more))
+        return done
+    low, high = _runs(doc, version, start - np.arange(len(start)))
+    more = pd.DataFrame({"doc_id": doc[low], "version": version[low], "start": start[low], "windows": high - low})
+    return pd.concat((done, more))
+
+
+def with_versions(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and a ``version`` that tells texts under the same id apart."""
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("version"), "text")
 
 
 def filed_windows(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
@@ -184,21 +201,21 @@ def filed_windows(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     tables = docs.sparkSession.sparkContext.broadcast(sieves(counts, "entry", F.col("n") > frequent))
 
     def within(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, size = [], 0
+        block, size = {}, 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                block.append((doc_id, _bytes(text)))
-                size += len(block[-1][1])
+            for *row, text in zip(batch["doc_id"], batch["version"], batch["text"]):
+                block[tuple(row)] = _bytes(text)
+                size += len(block[tuple(row)])
                 if size >= BLOCK:
                     yield _compare_block(block, *tables.value)
-                    block, size = [], 0
+                    block, size = {}, 0
         yield _compare_block(block, *tables.value)
 
-    return docs.select("doc_id", "text").mapInPandas(within, PARTS)
+    return with_versions(docs).mapInPandas(within, PARTS)
 
 
 def repeated_windows(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
-    """Runs of windows that also start earlier: ``doc_id``, ``start`` and the number of ``windows``."""
+    """Runs of windows that also start earlier: ``doc_id``, ``version``, ``start`` and the number of ``windows``."""
 
     def across(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         open_rows: list[pd.DataFrame] = []  # of the last entry, which may go on in the next batch
@@ -215,7 +232,7 @@ def repeated_windows(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
             yield _compare_entries(pd.concat(open_rows))
 
     found = filed_windows(docs, frequent)
-    return found.repartition("entry").sortWithinPartitions("entry").mapInPandas(across, "doc_id long, start long, windows long")
+    return found.repartition("entry").sortWithinPartitions("entry").mapInPandas(across, PLACES)
 
 
 def remove_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
@@ -223,13 +240,15 @@ def remove_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Texts are taken as UTF-8, null
     as empty. A byte goes if a string of 100 bytes that covers it also starts in a document
-    of smaller id, or earlier in the same one. An empty table gives an empty result.
+    of smaller id, or earlier in the same one. An empty table gives an empty result. Repeated rows
+    all stay and lose the same bytes; different texts under one id count as one document, and so
+    do all texts without an id, which come last.
     Short strings that occur more than ``frequent`` times are compared by many tasks.
     Returns ``doc_id``, ``n_bytes``, ``removed`` (start and end of each run of removed bytes) and
     ``kept``, the bytes that are left.
     """
-    places = repeated_windows(docs, frequent).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
-    joined = docs.select("doc_id", "text").join(places, "doc_id", "left")
+    places = repeated_windows(docs, frequent).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "windows")).alias("places"))
+    joined = with_versions(docs).join(places, ["doc_id", "version"], "left")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -246,7 +265,8 @@ def remove_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
                 rows.append((doc_id, len(data), [{"start": a, "end": b} for a, b in spans], kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "removed", "kept"])
 
-    return joined.mapInPandas(run, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary")
+    found = joined.mapInPandas(run, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
