@@ -21,22 +21,27 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose text or page metadata the quality classifier rejects go; repeated rows share their fate."""
     return good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of equal texts the smallest ``doc_id`` stays, with all rows that repeat it; null texts count as empty."""
     return _without(docs, exact_duplicates(docs).filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near duplicates the smallest ``doc_id`` stays; texts without words are nobody's duplicates."""
     return _without(docs, near_duplicates(docs).filter("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark go; those without text stay."""
     return _without(docs, benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Every row becomes pieces of training sequences; a null text is packed as an empty one."""
     return pack_documents(docs, vocabulary_file())
 
 
