@@ -53,6 +53,13 @@ def _duck(small, names):
     return con
 
 
+def _values(df):
+    """Sorted rows of a pandas frame; instants in UTC, missing values as None."""
+    for c in df.columns[[str(t).startswith("datetime64") for t in df.dtypes]]:
+        df[c] = df[c].dt.tz_convert("UTC").dt.tz_localize(None) if df[c].dt.tz else df[c]
+    return sorted(map(str, df.astype(object).where(df.notna(), None).itertuples(index=False, name=None)))
+
+
 def test_oracle_sql(spark, small):
     con = _duck(small, ["access_log", "legacy_results", "patient_versions"])
     jobs = {"access_report": governance.access_report, "detect_legacy_panels": legacy_queries.detect_legacy_panels,
@@ -60,8 +67,8 @@ def test_oracle_sql(spark, small):
     for name, job in jobs.items():
         expected = con.execute(ORACLE[name]).fetchdf()
         got = job(spark, small).toPandas()
-        assert len(got) == len(expected), name
         assert list(got.columns) == list(expected.columns), name
+        assert len(got) > 0 and _values(got) == _values(expected), name
 
 
 def test_override_window_matches_brute_force(spark, small):
