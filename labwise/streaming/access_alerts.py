@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from labwise.plans.governance import order_views, override_window_of, valid_overrides
 from labwise.session import configure, new_work_dir
-from labwise.sources.tables import SCHEMAS
+from labwise.sources.tables import SCHEMAS, table_files
 
 
 def alert_stream(log_stream: DataFrame, log_stream2: DataFrame, lateness: str = "2 hours",
@@ -39,8 +39,7 @@ def alert_stream(log_stream: DataFrame, log_stream2: DataFrame, lateness: str =
 def run_alerts(spark: SparkSession, source_dir: str, work_dir: str) -> tuple[str, str]:
     """Run the stream over what has arrived; returns the sink and the watermark at which it stopped."""
     def read():
-        return (spark.readStream.schema(SCHEMAS["access_log"]).option("pathGlobFilter", "access_log*.parquet")
-                .parquet(source_dir))
+        return spark.readStream.schema(SCHEMAS["access_log"]).parquet(table_files(source_dir, "access_log"))
 
     out = f"{work_dir}/alerts"
     query = (
