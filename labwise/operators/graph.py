@@ -76,7 +76,8 @@ def resolve_chains(edges: DataFrame, keys: list[str], src: str, dst: str) -> Dat
     cycle: their ``final_mrn`` and ``hops`` are NULL.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(*keys, F.col(src).alias("node"), F.col(dst).alias("target"), F.lit(1).alias("hops"))
+    # Every round reads the edges again, so what they are derived from is computed once.
+    e = stored(edges.select(*keys, F.col(src).alias("node"), F.col(dst).alias("target"), F.lit(1).alias("hops")), "chains")
     n = e.count()
     rounds = max(1, math.ceil(math.log2(n + 1))) + 1
     cur = e

@@ -38,3 +38,15 @@ def test_chains_and_cycles(spark):
                                   "clinic string, merged string, survivor string")
     got = {r.merged: (r.final_mrn, r.hops) for r in resolve_chains(edges, ["clinic"], "merged", "survivor").collect()}
     assert got == {"A": ("C", 2), "B": ("C", 1), "X": (None, None), "Y": (None, None)}
+
+
+def test_chains_compute_their_links_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        seen.add(1)
+        return x
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(1, 9)], "a long, b long").withColumn("b", F.udf(count, "long")("b"))
+    assert {(r.a, r.final_mrn, r.hops) for r in resolve_chains(links, [], "a", "b").collect()} == {(i, 9, 9 - i) for i in range(1, 9)}
+    assert seen.value == 8
