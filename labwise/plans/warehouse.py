@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labwise.functions.calendar import date_key
-from labwise.operators.keys import assign_dense_keys, continue_keys, with_scalar
+from labwise.functions.cleaning import source_key
+from labwise.operators.keys import continue_keys, number_in_place, with_scalar
 from labwise.operators.merge import INSERT, UPDATE, ci_text, upsert
 from labwise.plans import legacy_etl as etl
 from labwise.session import configure
@@ -143,7 +144,8 @@ class Warehouse:
         paths = self.paths(table, **part_range)
         schema = self.schemas[table]
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            # The filter tells the optimizer that there are no rows, so merges into an empty table need no join.
+            return self.spark.createDataFrame([], schema).filter(F.lit(False))
         return self.spark.read.schema(schema).parquet(*paths)
 
     def publish(self, entries: list[tuple[str, int | None, str]]) -> None:
@@ -171,17 +173,17 @@ class Warehouse:
     # -- writing -------------------------------------------------------------------------
     def write(self, df: DataFrame, folder: str, table: str, name: str | None = None) -> str:
         path = f"{self.root}/runs/{folder}/{name or table}"
-        df.select(*self.schemas[table].fieldNames()).write.mode("overwrite").parquet(path)
+        df.select(*self.schemas[table].fieldNames()).write.mode("overwrite").option("compression", "zstd").parquet(path)
         return path
 
     def write_blocks(self, df: DataFrame, folder: str, table: str, block_col: str) -> dict[int, str]:
         """Write ``df`` split by ``block_col``; returns block -> folder of that block.
 
-        Spark gathers small blocks in one task and splits large ones, so a block gets no file from every task.
+        Rows are written where they are: a block gets a file from every task that holds rows of it.
         """
         path = f"{self.root}/runs/{folder}/{table}"
         cols = self.schemas[table].fieldNames()
-        df.select(*cols, block_col).hint("rebalance", block_col).write.mode("overwrite").partitionBy(block_col).parquet(path)
+        df.select(*cols, block_col).write.mode("overwrite").option("compression", "zstd").partitionBy(block_col).parquet(path)
         blocks = self.spark.read.parquet(path).select(block_col).distinct().collect()
         return {int(r[0]): f"{path}/{block_col}={int(r[0])}" for r in blocks}
 
@@ -270,8 +272,8 @@ class LoadResult:
     counters: dict
 
 
-def _fact_source(lf: etl.LoadFrames, dim_test: DataFrame, dim_patient: DataFrame, dim_payer: DataFrame,
-                 tests_bound: DataFrame, payers_bound: DataFrame) -> DataFrame:
+def _fact_source(facts: DataFrame, dim_test: DataFrame, dim_payer: DataFrame, tests_bound: DataFrame,
+                 payers_bound: DataFrame) -> DataFrame:
     from labwise.operators.joins import bounded_broadcast
 
     tk = bounded_broadcast(dim_test.select(F.col("legacy_az_id").alias("test_az_id"), "test_key"), tests_bound)
@@ -279,9 +281,8 @@ def _fact_source(lf: etl.LoadFrames, dim_test: DataFrame, dim_patient: DataFrame
                                             F.col("test_key").alias("panel_test_key")), tests_bound)
     pk = bounded_broadcast(dim_payer.select("legacy_payer_id", "payer_key"), payers_bound)
     return (
-        lf.facts.join(tk, "test_az_id", "inner")
+        facts.join(tk, "test_az_id", "inner")
         .join(ptk, "panel_az_id", "left")
-        .join(dim_patient.select("patient_hash", "patient_key"), "patient_hash", "inner")
         .join(pk, "legacy_payer_id", "left")
         .select(
             *FACT_KEY, "source_key", "test_key", "panel_test_key", "patient_key", "payer_key",
@@ -308,17 +309,18 @@ def _fact_changed(t, s):
 
 def merge_facts(old_tail: DataFrame, source: DataFrame, run_id: int, compare=_fact_changed) -> DataFrame:
     """Upsert ``source`` into ``old_tail``; result_key continues after the tail's largest key for inserts."""
+    # The source key spells out the five key columns, so it needn't travel with stored facts.
     merged = upsert(
-        old_tail, source, FACT_KEY, changed=compare,
+        old_tail.drop("source_key"), source.drop("source_key"), FACT_KEY, changed=compare,
         on_update={"updated_run_id": F.lit(run_id)},
         on_insert={"load_run_id": F.lit(run_id), "updated_run_id": F.lit(None)},
     )
-    return merged
+    return merged.withColumn("source_key", source_key(*FACT_KEY))
 
 
 def _key_inserts(merged: DataFrame, max_key: DataFrame) -> DataFrame:
     inserts = merged.filter(F.col("action") == INSERT).drop("result_key")
-    keyed = with_scalar(assign_dense_keys(inserts, FACT_KEY, "result_key"), max_key)
+    keyed = with_scalar(number_in_place(inserts, "result_key"), max_key)
     keyed = keyed.withColumn("result_key", F.col("result_key") + F.col("_kmax")).drop("_kmax")
     rest = merged.filter(F.col("action") != INSERT)
     return rest.unionByName(keyed.select(*rest.columns))
@@ -345,18 +347,20 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
     try:
         params = etl.LoadParams(salt=salt, shift_days=shift_days, from_visit_no=from_visit_no, run_id=run_id)
         staging = etl.stage(t, params)
+        # Results stay dealt by visit for all that follows; read back from files they would be dealt again.
+        results = staging.results.persist(StorageLevel.DISK_ONLY)
         # Staging is written once (truncate and load) and read back: later steps start from files, not lineage.
         stage_paths = {}
         for name, df in (("stg_test", staging.tests), ("stg_payer", staging.payers),
-                         ("stg_visit", staging.visits), ("stg_result", staging.results)):
+                         ("stg_visit", staging.visits), ("stg_result", results)):
             path = f"{wh.root}/runs/{folder}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").option("compression", "zstd").parquet(path)
             stage_paths[name] = path
         staged = etl.Staging(
             tests=spark.read.parquet(stage_paths["stg_test"]),
             payers=spark.read.parquet(stage_paths["stg_payer"]),
             visits=spark.read.parquet(stage_paths["stg_visit"]),
-            results=spark.read.parquet(stage_paths["stg_result"]),
+            results=results,
         )
         lf = etl.build_load(t, params, staging=staged)
 
@@ -366,7 +370,6 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
             current_map = t.legacy_test_map.select(*SCHEMAS["legacy_test_map"].fieldNames())
         full_map = current_map.unionByName(etl.new_map_rows(staged.tests, current_map))
         dim_test_src = etl.dim_test_rows(staged.tests, full_map, t.lab_tests, lf.panels)
-        lf.dim_test = dim_test_src
 
         # Dimensions: type-1 overwrite for tests and payers, sex-change-only for patients.
         # Each is written once and read back, so the fact plan below starts from files.
@@ -387,16 +390,18 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         dim_payer = spark.read.schema(SCHEMAS["dim_payer"]).parquet(written["dim_payer"])
         dim_patient = spark.read.schema(SCHEMAS["dim_patient"]).parquet(written["dim_patient"])
 
-        classified = lf.classified.persist(StorageLevel.MEMORY_AND_DISK)
-        lf.classified = classified
-        lf.facts = etl.fact_rows(classified, dim_test, staged.payers, t.legacy_tests)
+        # Patients are looked up per visit, of which there are far fewer than results.
+        visits = lf.visits.join(dim_patient.select("patient_hash", "patient_key"), "patient_hash", "left")
+        classified = etl.classify(results, visits, staged.tests.select("az_id"), lf.panels, t.legacy_tests).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        facts = etl.fact_rows(classified, dim_test, staged.payers, t.legacy_tests, also=("patient_key",))
         rejects = (
             etl.visit_warnings(lf.visits, run_id)
             .unionByName(etl.reject_rows(classified, run_id))
             .unionByName(etl.non_numeric_warnings(classified, dim_test, run_id, t.legacy_tests))
         )
         reject_path = wh.write(rejects, folder, "reject_row")
-        source = _fact_source(lf, dim_test, dim_patient, dim_payer, t.legacy_tests, t.legacy_payers)
+        source = _fact_source(facts, dim_test, dim_payer, t.legacy_tests, t.legacy_payers)
         from_block = from_visit_no // fact_block
         old_tail = wh.read("fact_lab_result", min_part=from_block)
         max_key = wh.read("fact_lab_result").agg(F.coalesce(F.max("result_key"), F.lit(0)).alias("_kmax"))
@@ -451,6 +456,7 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         new_entries.append(("reject_row", None, reject_path))
         wh.publish(new_entries)
         classified.unpersist()
+        results.unpersist()
         return LoadResult(run_id, "Succeeded", from_visit_no, new_mark, counters)
     except Exception as exc:  # close the run as Failed; the published tables stay as they were
         fail_row = _run_row(spark, run_id=run_id, status="Failed", started_at=now,
