@@ -41,6 +41,6 @@ def test_a_text_asked_often_finds_the_first_of_many_namesakes(spark, tmp_path):
     people = [(i, "Roy" if i < 31 else "Royal", "Ann", f"LF{i}", True, dt.datetime(2026, 5, 4)) for i in range(1, 33)]
     lab = write_tables(spark, tmp_path, patient_versions=("patient_id last_name first_name mrn is_active version_at", *people))
     asked = spark.createDataFrame([(1, "Roy"), (2, " Roy"), (3, "Royal, A"), (4, "lf7")], "query_id long, q string")
-    found = orders.patient_search_of(asked, Tables(spark, lab).patient_versions, top=20)
+    found = patient_search_of(asked, Tables(spark, lab).patient_versions, top=20)
     hits = sorted(rows(found, "query_id", "rank", "patient_id"))
     assert hits == [(q, i, i) for q in (1, 2) for i in range(1, 21)] + [(3, 1, 31), (3, 2, 32), (4, 1, 7)]
