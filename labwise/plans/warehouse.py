@@ -79,6 +79,11 @@ SCHEMAS = {
     "merge_actions": _st(("run_id", _I), ("source_key", _S), ("action", _S)),
 }
 FACT_KEY = etl.RESULT_KEY
+# What a load keeps of each classified result.
+CLASSIFIED_COLUMNS = FACT_KEY + [
+    "outcome", "rule", "answer", "value_text", "value_numeric", "has_answer", "test_az_id", "panel_az_id", "patient_key",
+    "payer_id", "visit_date", "answer_date", "age_years", "out_of_range", "out_of_critical",
+]
 MANIFEST_SCHEMA = _st(("table", _S), ("part", _L), ("path", _S))
 
 
@@ -345,7 +350,10 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
     folder = f"r{run_id}-{uuid.uuid4().hex[:8]}"
     entries = wh.entries()
     try:
-        params = etl.LoadParams(salt=salt, shift_days=shift_days, from_visit_no=from_visit_no, run_id=run_id)
+        from_block = from_visit_no // fact_block
+        old_tail = wh.read("fact_lab_result", min_part=from_block)
+        params = etl.LoadParams(salt=salt, shift_days=shift_days, from_visit_no=from_visit_no, run_id=run_id,
+                                stored_facts=old_tail.count())
         staging = etl.stage(t, params)
         # Results stay dealt by visit for all that follows; read back from files they would be dealt again.
         results = staging.results.persist(StorageLevel.DISK_ONLY)
@@ -392,9 +400,11 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
 
         # Patients are looked up per visit, of which there are far fewer than results.
         visits = lf.visits.join(dim_patient.select("patient_hash", "patient_key"), "patient_hash", "left")
-        classified = etl.classify(results, visits, staged.tests.select("az_id"), lf.panels, t.legacy_tests).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        facts = etl.fact_rows(classified, dim_test, staged.payers, t.legacy_tests, also=("patient_key",))
+        # Only what facts and rejects need is kept; the source key spells out columns that are.
+        kept = etl.classify(results, visits, staged.tests.select("az_id"), lf.panels, t.legacy_tests).select(
+            *CLASSIFIED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = kept.withColumn("source_key", source_key(*FACT_KEY))
+        facts = etl.fact_rows(classified, dim_test, staged.payers, t.legacy_tests, patient="patient_key")
         rejects = (
             etl.visit_warnings(lf.visits, run_id)
             .unionByName(etl.reject_rows(classified, run_id))
@@ -402,8 +412,6 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         )
         reject_path = wh.write(rejects, folder, "reject_row")
         source = _fact_source(facts, dim_test, dim_payer, t.legacy_tests, t.legacy_payers)
-        from_block = from_visit_no // fact_block
-        old_tail = wh.read("fact_lab_result", min_part=from_block)
         max_key = wh.read("fact_lab_result").agg(F.coalesce(F.max("result_key"), F.lit(0)).alias("_kmax"))
         merged = merge_facts(old_tail, source, run_id).persist(StorageLevel.MEMORY_AND_DISK)
         keyed = _key_inserts(merged, max_key)
@@ -423,7 +431,7 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
             folder, "merge_actions")
         merged.unpersist()
 
-        counts = classified.agg(
+        counts = kept.agg(
             F.count(F.lit(1)).alias("results_extracted"),
             F.count(F.when(F.col("outcome") == etl.OUTCOME_SKIPPED, 1)).alias("results_skipped"),
             F.count(F.when(F.col("outcome") == etl.OUTCOME_REJECTED, 1)).alias("results_rejected"),
@@ -455,7 +463,7 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         new_entries = replace_entries(new_entries, "fact_lab_result", blocks, keep_parts_below=from_block)
         new_entries.append(("reject_row", None, reject_path))
         wh.publish(new_entries)
-        classified.unpersist()
+        kept.unpersist()
         results.unpersist()
         return LoadResult(run_id, "Succeeded", from_visit_no, new_mark, counters)
     except Exception as exc:  # close the run as Failed; the published tables stay as they were

@@ -25,3 +25,12 @@ def test_keys_without_gaps(spark):
     df = stored(spark.range(0, 100, 1, 7), "ids")
     keyed = number_in_place(df.filter("id % 3 = 0"), "key")
     assert sorted(r.key for r in keyed.collect()) == list(range(1, 35))
+
+
+def test_results_are_dealt_among_more_tasks_the_more_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("labwise.session.ROWS_PER_TASK", 2, raising=False)
+    lab = write_tables(spark, tmp_path, legacy_results=("visit_no az_id child_az_id row row2 answer", *[(v, 1, 1, 1, 0, "5") for v in range(1, 21)]))
+    t = w.Tables(spark, lab)
+    assert staged_results(t).rdd.getNumPartitions() == 10
+    assert staged_results(t, stored_facts=20).rdd.getNumPartitions() == 20
+    assert staged_results(t, from_visit_no=18).count() == 2
