@@ -34,3 +34,18 @@ def test_results_are_dealt_among_more_tasks_the_more_there_are(spark, tmp_path,
     assert staged_results(t).rdd.getNumPartitions() == 10
     assert staged_results(t, stored_facts=20).rdd.getNumPartitions() == 20
     assert staged_results(t, from_visit_no=18).count() == 2
+
+
+def test_copied_facts_are_merged_by_more_tasks_the_more_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("labwise.session.ROWS_PER_TASK", 5, raising=False)
+    source, target = str(tmp_path / "source"), str(tmp_path / "target")
+    for run in (1, 2):
+        values = {"visit_no": F.col("id"), "result_key": F.col("id") + 1, "load_run_id": F.lit(1), "updated_run_id": F.lit(run)}
+        facts = spark.range(40).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in w.SCHEMAS["fact_lab_result"]])
+        wh = w.Warehouse(spark, source)
+        wh.publish([("fact_lab_result", 0, wh.write(facts, f"r{run}", "fact_lab_result")),
+                    ("load_run", None, wh.write(w._run_row(spark, run_id=run, status="Succeeded"), f"r{run}", "load_run"))])
+        copied = w.copy_warehouse(spark, source, target).first()
+    assert tuple(copied) == (1, 2, 40, 0, 40)
+    copy = w.Warehouse(spark, target).read("fact_lab_result")
+    assert copy.count() == 40 and len(copy.inputFiles()) > 4  # the session deals rows among four tasks
