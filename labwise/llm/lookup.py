@@ -26,6 +26,8 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
     # Always 0, but not a literal: Spark would leave a constant slot out of the shuffle, and the hot keys would meet again.
     slot = (F.col(size) < 0).cast("int").alias("_slot")
     rest = groups.filter(~heavy).select(*keys, slot, F.struct(*values).alias("_rest"))
+    # Groups dealt by their key alone could stay so, and would draw all rows of a hot key to one task.
+    rest = rest.repartition(*keys, "_slot")
     spread = F.when(F.col("_top").isNull(), 0).otherwise(F.monotonically_increasing_id() % 4096 + 1).cast("int")
     found = rows.join(F.broadcast(top), keys, "left").withColumn("_slot", spread).join(rest, [*keys, "_slot"], "left")
     group = F.coalesce("_top", "_rest")
