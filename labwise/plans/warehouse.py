@@ -80,9 +80,9 @@ SCHEMAS = {
 }
 FACT_KEY = etl.RESULT_KEY
 # What a load keeps of each classified result.
-CLASSIFIED_COLUMNS = FACT_KEY + [
-    "outcome", "rule", "answer", "value_text", "value_numeric", "has_answer", "test_az_id", "panel_az_id", "patient_key",
-    "payer_id", "visit_date", "answer_date", "age_years", "out_of_range", "out_of_critical",
+CLASSIFIED_COLUMNS = etl.STAGED_RESULT_COLUMNS + [
+    "outcome", "rule", "value_text", "value_numeric", "has_answer", "test_az_id", "panel_az_id", "patient_key",
+    "payer_id", "visit_date", "answer_date", "age_years",
 ]
 MANIFEST_SCHEMA = _st(("table", _S), ("part", _L), ("path", _S))
 
@@ -355,12 +355,10 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         params = etl.LoadParams(salt=salt, shift_days=shift_days, from_visit_no=from_visit_no, run_id=run_id,
                                 stored_facts=old_tail.count())
         staging = etl.stage(t, params)
-        # Results stay dealt by visit for all that follows; read back from files they would be dealt again.
-        results = staging.results.persist(StorageLevel.DISK_ONLY)
         # Staging is written once (truncate and load) and read back: later steps start from files, not lineage.
         stage_paths = {}
         for name, df in (("stg_test", staging.tests), ("stg_payer", staging.payers),
-                         ("stg_visit", staging.visits), ("stg_result", results)):
+                         ("stg_visit", staging.visits)):
             path = f"{wh.root}/runs/{folder}/{name}"
             df.write.mode("overwrite").option("compression", "zstd").parquet(path)
             stage_paths[name] = path
@@ -368,7 +366,7 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
             tests=spark.read.parquet(stage_paths["stg_test"]),
             payers=spark.read.parquet(stage_paths["stg_payer"]),
             visits=spark.read.parquet(stage_paths["stg_visit"]),
-            results=results,
+            results=staging.results,
         )
         lf = etl.build_load(t, params, staging=staged)
 
@@ -400,9 +398,12 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
 
         # Patients are looked up per visit, of which there are far fewer than results.
         visits = lf.visits.join(dim_patient.select("patient_hash", "patient_key"), "patient_hash", "left")
-        # Only what facts and rejects need is kept; the source key spells out columns that are.
-        kept = etl.classify(results, visits, staged.tests.select("az_id"), lf.panels, t.legacy_tests).select(
+        # Results are kept once, classified and still dealt by visit; read back from files they would be dealt
+        # again. Only what staging, facts and rejects need is kept; the source key spells out columns that are.
+        kept = etl.classify(staged.results, visits, staged.tests.select("az_id"), lf.panels, t.legacy_tests).select(
             *CLASSIFIED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        stage_paths["stg_result"] = f"{wh.root}/runs/{folder}/stg_result"
+        kept.select(*etl.STAGED_RESULT_COLUMNS).write.option("compression", "zstd").parquet(stage_paths["stg_result"])
         classified = kept.withColumn("source_key", source_key(*FACT_KEY))
         facts = etl.fact_rows(classified, dim_test, staged.payers, t.legacy_tests, patient="patient_key")
         rejects = (
@@ -464,7 +465,6 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         new_entries.append(("reject_row", None, reject_path))
         wh.publish(new_entries)
         kept.unpersist()
-        results.unpersist()
         return LoadResult(run_id, "Succeeded", from_visit_no, new_mark, counters)
     except Exception as exc:  # close the run as Failed; the published tables stay as they were
         fail_row = _run_row(spark, run_id=run_id, status="Failed", started_at=now,

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from labwise.plans import legacy_etl, legacy_queries as q, reports
+from labwise.plans import legacy_etl, legacy_queries as q, reports, warehouse
 from made_up import rows, write_tables
 
 MARCH = [dt.date(2021, 3, d) for d in range(1, 32)]  # MARCH[20] is the 21st, 1 Farvardin 1400
@@ -155,3 +155,14 @@ def test_catalog_texts(spark, lab):
     found = {(r.kind, r.id): (r.code, r.name, r.unit) for r in q.decode_legacy_catalog(spark, lab).collect()}
     assert found["test", 2] == ("CBC", "Blood count", "") and found["payer", 5] == (None, " Fund ", None)
     assert set(legacy_etl.STAGED_VISIT_COLUMNS) & {"person_code"} == set()
+
+
+def test_a_load_keeps_its_results_once(spark, lab, tmp_path, monkeypatch):
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    counters = warehouse.run_load(spark, lab, str(tmp_path / "warehouse"), run_id=1).counters
+    assert sum("answer" in columns for columns in kept) == 1
+    assert (counters["results_extracted"], counters["results_inserted"], counters["results_rejected"]) == (11, 6, 3)
+    staged = spark.read.parquet(*warehouse.Warehouse(spark, str(tmp_path / "warehouse")).paths("stg_result"))
+    assert staged.columns == legacy_etl.STAGED_RESULT_COLUMNS and staged.count() == 11
