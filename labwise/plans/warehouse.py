@@ -408,8 +408,7 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         facts = etl.fact_rows(classified, dim_test, staged.payers, t.legacy_tests, patient="patient_key")
         rejects = (
             etl.visit_warnings(lf.visits, run_id)
-            .unionByName(etl.reject_rows(classified, run_id))
-            .unionByName(etl.non_numeric_warnings(classified, dim_test, run_id, t.legacy_tests))
+            .unionByName(etl.result_issues(classified, dim_test, run_id, t.legacy_tests))
         )
         reject_path = wh.write(rejects, folder, "reject_row")
         source = _fact_source(facts, dim_test, dim_payer, t.legacy_tests, t.legacy_payers)

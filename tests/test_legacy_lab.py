@@ -166,3 +166,11 @@ def test_a_load_keeps_its_results_once(spark, lab, tmp_path, monkeypatch):
     assert (counters["results_extracted"], counters["results_inserted"], counters["results_rejected"]) == (11, 6, 3)
     staged = spark.read.parquet(*warehouse.Warehouse(spark, str(tmp_path / "warehouse")).paths("stg_result"))
     assert staged.columns == legacy_etl.STAGED_RESULT_COLUMNS and staged.count() == 11
+
+
+def test_rejects_and_warnings_come_from_one_pass(spark, lab):
+    lf = legacy_etl.load_frames(spark, lab)
+    both = legacy_etl.reject_rows(lf.classified, 1).unionByName(legacy_etl.non_numeric_warnings(lf.classified, lf.dim_test, 1))
+    issues = legacy_etl.result_issues(lf.classified.cache(), lf.dim_test.cache(), 1)
+    assert sorted(rows(issues)) == sorted(rows(both))
+    assert issues._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRelation") == 2  # the results and the tests
