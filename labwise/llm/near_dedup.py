@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from labwise.llm.lookup import attach_groups, passes, sieve
 from labwise.llm.shingles import mix, shingle_set
 from labwise.operators.graph import linked_components
-from labwise.session import stored
+from labwise.session import small_batches, stored
 
 BINS = 128
 #: At a similarity of 0.8 all 32 bands of 4 bins differ for one pair in 20 million.
@@ -203,6 +203,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts are linked with nothing. An empty table gives an empty result.
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest linked id) and ``kept``.
     """
+    small_batches(docs.sparkSession)
     drawn = stored(sketches(docs, words), "sketches")
     worded = drawn.filter("n_shingles > 0")
     # Equal sets are one class, which its smallest document stands for.

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labwise.session import stored
+from labwise.session import small_batches, stored
 
 #: How many labelled documents, at most, the classifier is fitted on; all unlabelled ones take part, and all are scored.
 FIT_DOCS = 10_000
@@ -184,6 +184,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) ->
 
     About ``fit_docs`` labelled documents at most take part, drawn by a hash of their id, and all unlabelled ones.
     """
+    small_batches(docs.sparkSession)
     marked = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from labwise.llm import repeats
+from labwise.llm import near_dedup, repeats
 
 LONG = " ".join(f"word{k}" for k in range(200))
 OTHER = " ".join(f"term{k}" for k in range(150))
@@ -40,3 +40,10 @@ def test_reported_digests(spark, tmp_path):
     kept = {1: LONG, 2: "ab" + OTHER + "c", 3: "", 4: ""}
     assert {tuple(r) for r in repeats.texts_without_repeats(spark, str(tmp_path)).collect()} == {
         (k, len(t or ""), len(t or "") - len(kept[k]), int(t is not None and kept[k] != t), hashlib.sha256(cut(kept[k])).hexdigest()) for k, t in rows}
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    near_dedup.near_duplicates(spark.createDataFrame([(1, LONG)], "doc_id long, text string"))
+    batches = spark.range(0, 3000, 1, 1).mapInPandas(lambda found: (b.agg(["count"]) for b in found), "id long")
+    assert [r.id for r in batches.collect()] == [1000, 1000, 1000]
