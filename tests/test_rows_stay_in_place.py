@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from labwise.operators.keys import number_in_place
 from labwise.plans import warehouse as w
+from labwise.plans import warehouse_jobs
 from labwise.plans.legacy_etl import staged_results
 from labwise.session import stored
 from made_up import rows, write_tables
@@ -27,6 +28,21 @@ def test_keys_without_gaps(spark):
     assert sorted(r.key for r in keyed.collect()) == list(range(1, 35))
 
 
+def test_blocks_are_written_without_sorting_rows(spark, tmp_path):
+    spark.sql(f"create table facts_in_blocks (answer string, visit_block int) using parquet partitioned by (visit_block) location '{tmp_path}/facts'")
+    try:
+        plan = spark.sql("explain insert into facts_in_blocks select string(id), int(id % 3) from range(9)").first()[0]
+    finally:
+        spark.sql("drop table facts_in_blocks")
+    assert "InsertInto" in plan and "Sort" not in plan, plan
+
+
+def test_rows_without_parent(spark):
+    df = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,), (None,)], "k int")
+    assert warehouse_jobs.rows_without_parent(df, "k", spark.createDataFrame([(2,), (None,)], "k int")) == 4
+    assert warehouse_jobs.rows_without_parent(df, "k", df) == 0
+
+
 def test_results_are_dealt_among_more_tasks_the_more_there_are(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("labwise.session.ROWS_PER_TASK", 2, raising=False)
     lab = write_tables(spark, tmp_path, legacy_results=("visit_no az_id child_az_id row row2 answer", *[(v, 1, 1, 1, 0, "5") for v in range(1, 21)]))
