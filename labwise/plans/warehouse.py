@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from labwise.functions.calendar import date_key
 from labwise.functions.cleaning import source_key
+from labwise.operators.joins import is_small
 from labwise.operators.keys import continue_keys, number_in_place, with_scalar
 from labwise.operators.merge import INSERT, UPDATE, ci_text, upsert
 from labwise.plans import legacy_etl as etl
@@ -323,10 +324,20 @@ def merge_facts(old_tail: DataFrame, source: DataFrame, run_id: int, compare=_fa
     return merged.withColumn("source_key", source_key(*FACT_KEY))
 
 
+def new_facts(source: DataFrame, run_id: int) -> DataFrame:
+    """What :func:`merge_facts` makes of ``source`` where no facts are stored, still without ``result_key``."""
+    rows = source.withColumns({"load_run_id": F.lit(run_id), "updated_run_id": F.lit(None)})
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS["fact_lab_result"] if f.name != "result_key"]
+    return rows.select(*columns, F.lit(INSERT).alias("action"))
+
+
+def _number_facts(facts: DataFrame, max_key: DataFrame) -> DataFrame:
+    keyed = with_scalar(number_in_place(facts, "result_key"), max_key)
+    return keyed.withColumn("result_key", F.col("result_key") + F.col("_kmax")).drop("_kmax")
+
+
 def _key_inserts(merged: DataFrame, max_key: DataFrame) -> DataFrame:
-    inserts = merged.filter(F.col("action") == INSERT).drop("result_key")
-    keyed = with_scalar(number_in_place(inserts, "result_key"), max_key)
-    keyed = keyed.withColumn("result_key", F.col("result_key") + F.col("_kmax")).drop("_kmax")
+    keyed = _number_facts(merged.filter(F.col("action") == INSERT).drop("result_key"), max_key)
     rest = merged.filter(F.col("action") != INSERT)
     return rest.unionByName(keyed.select(*rest.columns))
 
@@ -413,8 +424,14 @@ def run_load(spark: SparkSession, base_dir: str, wh_root: str, run_id: int, salt
         reject_path = wh.write(rejects, folder, "reject_row")
         source = _fact_source(facts, dim_test, dim_payer, t.legacy_tests, t.legacy_payers)
         max_key = wh.read("fact_lab_result").agg(F.coalesce(F.max("result_key"), F.lit(0)).alias("_kmax"))
-        merged = merge_facts(old_tail, source, run_id).persist(StorageLevel.MEMORY_AND_DISK)
-        keyed = _key_inserts(merged, max_key)
+        if wh.paths("fact_lab_result", min_part=from_block) or not (is_small(t.legacy_tests) and is_small(t.legacy_payers)):
+            merged = merge_facts(old_tail, source, run_id).persist(StorageLevel.MEMORY_AND_DISK)
+            keyed = _key_inserts(merged, max_key)
+        else:
+            # Nothing to merge with, and small tables are joined in place: making facts of the kept results
+            # a second time takes less than keeping them too.
+            merged = new_facts(source, run_id)
+            keyed = _number_facts(merged, max_key)
         obs = Observation("fact_merge")
         observed = keyed.observe(
             obs,

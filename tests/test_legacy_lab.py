@@ -168,6 +168,16 @@ def test_a_load_keeps_its_results_once(spark, lab, tmp_path, monkeypatch):
     assert staged.columns == legacy_etl.STAGED_RESULT_COLUMNS and staged.count() == 11
 
 
+def test_a_first_load_does_not_keep_its_facts_too(spark, lab, tmp_path, monkeypatch):
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    warehouse.run_load(spark, lab, str(tmp_path / "warehouse"), run_id=1)
+    assert not [columns for columns in kept if "value_si" in columns]
+    facts = warehouse.Warehouse(spark, str(tmp_path / "warehouse")).read("fact_lab_result").collect()
+    assert sorted(f.result_key for f in facts) == [1, 2, 3, 4, 5, 6] and {(f.load_run_id, f.updated_run_id) for f in facts} == {(1, None)}
+
+
 def test_rejects_and_warnings_come_from_one_pass(spark, lab):
     lf = legacy_etl.load_frames(spark, lab)
     both = legacy_etl.reject_rows(lf.classified, 1).unionByName(legacy_etl.non_numeric_warnings(lf.classified, lf.dim_test, 1))
